@@ -12,16 +12,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else the session's RDD
+    checkpoint directory, else a ``_rosewater`` folder in the SQL warehouse.
 
-    Raises ``RuntimeError`` when the session names none: executors of a cluster
-    cannot share a machine-local folder, so the job refuses to invent one.
+    All three are settings of the cluster, which names shared storage for them;
+    executors cannot share a machine-local folder, so none is invented here.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        root = f"{warehouse.rstrip('/')}/_rosewater"
     return root.rstrip("/")
 
 
