@@ -18,13 +18,28 @@ def latest_landings(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
 
 
+def superseded_landings(reviews: DataFrame) -> DataFrame:
+    """``(source_file, landed_at)`` of every landing that a later landing of the same
+    file replaced. Only re-sent files have one, so this is a small table."""
+    landings = reviews.select("source_file", "landed_at").distinct()
+    latest = landings.groupBy("source_file").agg(F.max("landed_at").alias("latest"))
+    return (
+        landings.join(latest, "source_file")
+        .where(F.col("landed_at") < F.col("latest"))
+        .select("source_file", "landed_at")
+    )
+
+
 def current_reviews(reviews: DataFrame) -> DataFrame:
     """The rows of each source file's latest landing; repeats inside it are kept.
 
-    The latest landing per file is a small aggregate (one row per file) that is
-    semi-joined back, so the wide review rows are never grouped.
+    Rows of superseded landings are removed with an anti-join. The wide review rows
+    are never grouped, and the superseded set holds only re-sent landings, so it is
+    small enough for adaptive execution to broadcast it after measuring it, which
+    leaves the review scan unshuffled; above the broadcast threshold the join falls
+    back to a shuffle join.
     """
-    return reviews.join(latest_landings(reviews), ["source_file", "landed_at"], "left_semi")
+    return reviews.join(superseded_landings(reviews), ["source_file", "landed_at"], "left_anti")
 
 
 def catalogue_rows(products: DataFrame) -> DataFrame:
