@@ -1,9 +1,12 @@
 """Structured Streaming jobs over review landings as they arrive.
 
 The source is a folder receiving one Parquet file per landing instant (every file
-of a day lands at once); ``maxFilesPerTrigger=1`` makes each landing one micro-batch,
-in arrival order. Every job keeps its progress in a checkpoint folder, so a restart
-resumes after the last committed batch.
+of a day lands at once), read oldest first. A micro-batch may carry several
+landings (``landings_per_batch``); every rule that depends on arrival order is
+applied per landing inside the batch, so results are the same as with one batch per
+landing while the per-batch overhead is paid once for many landings. Every job
+keeps its progress in a checkpoint folder, so a restart resumes after the last
+committed batch.
 
 Sinks are written per batch into ``batch_id=<n>`` folders with overwrite, so a batch
 that Spark re-runs after a failure replaces its own earlier output instead of
@@ -26,9 +29,15 @@ from rosewater.schemas import LANDED_REVIEW_SCHEMA
 LATE_DAYS = 3
 
 
-def landing_stream(spark: SparkSession, source_dir: str, schema: StructType = LANDED_REVIEW_SCHEMA) -> DataFrame:
-    """The landing folder as a stream, one landing file per micro-batch, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+def landing_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType = LANDED_REVIEW_SCHEMA,
+    landings_per_batch: int = 16,
+) -> DataFrame:
+    """The landing folder as a stream, oldest landing file first, at most
+    ``landings_per_batch`` landing files per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", landings_per_batch).parquet(source_dir)
 
 
 def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -58,13 +67,15 @@ def start_daily_product_counts(
 
     The event time is midnight UTC of a strict ``yyyy-MM-dd`` submission date; rows
     without one are not counted. A batch's watermark is the greatest event time of
-    all earlier batches minus three days, and a row before it is late. Spark's own
+    all earlier landings minus three days, and a row before it is late. Spark's own
     watermark only promises to keep rows within the delay and may still aggregate
-    later ones, so the rule is applied here, per batch: each batch reads the earlier
-    batches' greatest event times from a small state folder (one row per batch),
-    appends its per-(product, day) counts to ``counts_dir`` and its late rows to
-    ``late_dir``, then records its own greatest event time. A re-run batch rewrites
-    the same three folders with the same rows.
+    later ones, so the rule is applied here: each batch reads the greatest event
+    time of earlier batches from a small state folder (one row per batch), extends
+    it landing by landing over the batch's own landings (a running maximum over at
+    most ``landings_per_batch`` rows, broadcast back), appends its per-(product,
+    day) counts to ``counts_dir`` and its late rows to ``late_dir``, then records its
+    greatest event time. A re-run batch rewrites the same three folders with the
+    same rows.
     """
     spark = stream.sparkSession
     state_schema = StructType.fromJson(
@@ -84,9 +95,19 @@ def start_daily_product_counts(
             .where(F.col("event_time").isNotNull())
         )
         earlier = _read_batches(spark, state_dir, state_schema).where(F.col("batch_id") < batch_id)
-        watermark = earlier.agg(F.max("max_event")).scalar() - F.expr(f"INTERVAL {LATE_DAYS} DAYS")
-        is_late = F.coalesce(F.col("event_time") < watermark, F.lit(False))
-        marked = events.withColumn("late", is_late).withColumn("watermark", watermark).checkpoint(eager=True)
+        previous = earlier.agg(F.max("max_event")).scalar()
+        before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        marks = events.groupBy("landed_at").agg(F.max("event_time").alias("m")).select(
+            "landed_at",
+            (F.greatest(F.max("m").over(before), previous) - F.expr(f"INTERVAL {LATE_DAYS} DAYS")).alias(
+                "watermark"
+            ),
+        )
+        marked = (
+            events.join(F.broadcast(marks), "landed_at")
+            .withColumn("late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False)))
+            .checkpoint(eager=True)
+        )
         counts = (
             marked.where(~F.col("late"))
             .groupBy("product_id", F.col("event_date").alias("day"))
@@ -149,11 +170,13 @@ def start_review_dedup(
     stream: DataFrame, out_dir: str, state_dir: str, checkpoint: str, memory_days: int = 2
 ) -> StreamingQuery:
     """Emits each review row unless a copy (equal in every column but ``landed_at``)
-    was emitted in the same batch or at most ``memory_days`` days earlier.
+    was emitted in the same landing or at most ``memory_days`` days earlier.
 
     Emitted rows append to ``out_dir``. Remembered copies are a state table of
-    (digest, emission time) partitioned by emission day, so each batch reads only
-    the days it can still match; older days are never read again.
+    (digest, emission time) per batch; a batch reads only emissions recent enough to
+    matter. Within a batch, each content digest's landing instants (at most one per
+    landing the batch carries) are walked in order with ``aggregate``: an instant
+    emits when no earlier emission of that content is within ``memory_days``.
     """
     spark = stream.sparkSession
     columns = [c for c in LANDED_REVIEW_SCHEMA.fieldNames() if c != "landed_at"]
@@ -170,20 +193,31 @@ def start_review_dedup(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("key", content_key(columns))
-        first = Window.partitionBy("key").orderBy("landed_at")
-        once = keyed.withColumn("copy", F.row_number().over(first)).where(F.col("copy") == 1).drop("copy")
+        per_landing = keyed.dropDuplicates(["key", "landed_at"])
         start = batch.agg(F.min("landed_at")).scalar()
-        remembered = _read_batches(spark, state_dir, state_schema).where(
-            (F.col("batch_id") < batch_id)
-            & (F.col("emitted_at") >= start - F.expr(f"INTERVAL {memory_days} DAYS"))
+        last = (
+            _read_batches(spark, state_dir, state_schema)
+            .where(
+                (F.col("batch_id") < batch_id)
+                & (F.col("emitted_at") >= start - F.expr(f"INTERVAL {memory_days} DAYS"))
+            )
+            .groupBy("key")
+            .agg(F.max("emitted_at").alias("last"))
         )
-        emitted = once.alias("o").join(
-            remembered.alias("r"),
-            (F.col("o.key") == F.col("r.key"))
-            & (F.col("r.emitted_at") >= F.col("o.landed_at") - F.expr(f"INTERVAL {memory_days} DAYS")),
-            "left_anti",
+        memory = F.expr(f"INTERVAL {memory_days} DAYS")
+        initial = F.struct(F.col("last").alias("last"), F.array().cast("array<timestamp>").alias("emitted"))
+
+        def step(acc, t):
+            fresh = acc["last"].isNull() | (t > acc["last"] + memory)
+            return F.when(
+                fresh, F.struct(t.alias("last"), F.array_append(acc["emitted"], t).alias("emitted"))
+            ).otherwise(acc)
+
+        times = per_landing.groupBy("key").agg(F.sort_array(F.collect_list("landed_at")).alias("times"))
+        chosen = times.join(last, "key", "left").select(
+            "key", F.explode(F.aggregate("times", initial, step)["emitted"]).alias("landed_at")
         )
-        emitted = emitted.checkpoint(eager=True)
+        emitted = per_landing.join(chosen, ["key", "landed_at"], "left_semi").checkpoint(eager=True)
         _write_batch(emitted.drop("key"), out_dir, batch_id)
         _write_batch(emitted.select("key", F.col("landed_at").alias("emitted_at")), state_dir, batch_id)
 
