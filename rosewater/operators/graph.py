@@ -74,60 +74,66 @@ def pagerank(
     products: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_rounds: int = 500,
+    max_rounds: int = 1000,
+    rounds_per_checkpoint: int = 2,
 ) -> tuple[DataFrame, DataFrame]:
     """PageRank of an undirected bipartite graph, to its fixed point.
 
     A node passes ``damping`` of its rank equally to its neighbours; nodes without
     edges spread theirs over all nodes; every node also receives
-    ``(1 - damping) / N``. Ranks are updated side by side (authors from products,
-    then products from the new author ranks), which reaches the same fixed point in
-    fewer rounds. Only products can lack edges (an author exists through a review),
-    so the dangling mass is read off the product side. Stops when the L1 change of
-    a round is below ``tol``. Returns ``(author_ranks, product_ranks)`` with
-    columns ``rank`` and ``degree``.
+    ``(1 - damping) / N``. Only products can lack edges (an author exists through a
+    review), and all of them share one rank, whose fixed-point value has a closed
+    form; their total is therefore a constant of the iteration, which then needs no
+    per-round action. Author ranks are a function of product ranks, so a round maps
+    product ranks to author ranks and back (the side-by-side update reaches the same
+    fixed point in fewer rounds). Rounds are chained ``rounds_per_checkpoint`` at a
+    time (each depends only on the previous one, so the plan grows linearly), then
+    checkpointed, and the L1 change over those rounds decides whether to stop.
+    Returns ``(author_ranks, product_ranks)`` with columns ``rank`` and ``degree``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = _persist_round(edges)
-    a_deg = authors.join(
-        edges.groupBy("author_id").agg(F.count(F.lit(1)).alias("degree")), "author_id", "left"
-    ).select("author_id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"))
-    p_deg = products.join(
-        edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("degree")), "product_id", "left"
-    ).select("product_id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"))
-    a_rank = _persist_round(a_deg.withColumn("rank", F.lit(0.0)))
-    n_a = a_rank.count()
-    p_rank = _persist_round(p_deg.withColumn("rank", F.lit(0.0)))
-    n = n_a + p_rank.count()
-    a_rank = _persist_round(a_rank.withColumn("rank", F.lit(1.0 / n)))
-    p_rank = _persist_round(p_rank.withColumn("rank", F.lit(1.0 / n)))
+    a_deg = _persist_round(
+        authors.join(edges.groupBy("author_id").agg(F.count(F.lit(1)).alias("degree")), "author_id", "left")
+        .select("author_id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"))
+    )
+    p_deg = _persist_round(
+        products.join(edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("degree")), "product_id", "left")
+        .select("product_id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"))
+    )
+    n = a_deg.count() + p_deg.count()
+    n_isolated = p_deg.where(F.col("degree") == 0).count()
     base = (1.0 - damping) / n
-    dangling = p_rank.where(F.col("degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    rounds = _Rounds()
+    isolated_rank = base / (1.0 - damping * n_isolated / n)
+    spread = damping * n_isolated * isolated_rank / n
 
-    def step(src: DataFrame, src_key: str, dst: DataFrame, dst_key: str, spread: float) -> DataFrame:
+    def step(src: DataFrame, src_key: str, dst_deg: DataFrame, dst_key: str) -> DataFrame:
         share = src.where(F.col("degree") > 0).select(src_key, (F.col("rank") / F.col("degree")).alias("share"))
         inflow = edges.join(share, src_key).groupBy(dst_key).agg(F.sum("share").alias("inflow"))
-        return dst.select(dst_key, "degree", F.col("rank").alias("old")).join(inflow, dst_key, "left").select(
+        return dst_deg.join(inflow, dst_key, "left").select(
             dst_key,
             "degree",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(spread / n))).alias("rank"),
-            "old",
+            (F.lit(base + spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
         )
 
-    for _ in range(max_rounds):
-        new_a = rounds.keep(step(p_rank, "product_id", a_rank, "author_id", dangling))
-        new_p = rounds.keep(step(new_a, "author_id", p_rank, "product_id", dangling))
-        da = new_a.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
-        dp, dangling = new_p.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
-            F.sum(F.when(F.col("degree") == 0, F.col("rank")).otherwise(F.lit(0.0))),
-        ).first()
-        a_rank, p_rank = new_a.drop("old"), new_p.drop("old")
-        dangling = dangling or 0.0
-        if da + (dp or 0.0) < tol:
+    p_rank = _persist_round(p_deg.withColumn("rank", F.lit(1.0 / n)))
+    done = 0
+    while done < max_rounds:
+        new_p = p_rank
+        for _ in range(rounds_per_checkpoint):
+            new_p = step(step(new_p, "product_id", a_deg, "author_id"), "author_id", p_deg, "product_id")
+        new_p = _persist_round(new_p)
+        done += rounds_per_checkpoint
+        change = (
+            new_p.alias("x").join(p_rank.alias("y"), "product_id")
+            .agg(F.sum(F.abs(F.col("x.rank") - F.col("y.rank"))))
+            .first()[0]
+        ) or 0.0
+        p_rank = new_p
+        if change < tol:
             break
+    a_rank = _persist_round(step(p_rank, "product_id", a_deg, "author_id"))
     total = (a_rank.agg(F.sum("rank")).first()[0] or 0.0) + (p_rank.agg(F.sum("rank")).first()[0] or 0.0)
     scale = 1.0 / total if total else 1.0
     return (
