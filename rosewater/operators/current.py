@@ -39,7 +39,8 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     leaves the review scan unshuffled; above the broadcast threshold the join falls
     back to a shuffle join.
     """
-    return reviews.join(superseded_landings(reviews), ["source_file", "landed_at"], "left_anti")
+    kept = reviews.join(superseded_landings(reviews), ["source_file", "landed_at"], "left_anti")
+    return kept.select(*reviews.columns)
 
 
 def catalogue_rows(products: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def test_sample_is_stratified_and_repeatable(spark, sf001):
     for row in reviews_now(spark, sf001).groupBy("rating").agg(F.count(F.lit(1)).alias("n")).collect():
         expected = 0.01 * row.n
         assert abs(sizes.get(row.rating, 0) - expected) <= 3 * expected**0.5 + 1
-    assert first.columns == reviews_now(spark, sf001).columns
+    assert first.columns == raw_reviews(spark, sf001).columns
 
 
 def test_heavy_hitters_listed(spark, sf001):
