@@ -33,7 +33,7 @@ def landing_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType = LANDED_REVIEW_SCHEMA,
-    landings_per_batch: int = 16,
+    landings_per_batch: int = 32,
 ) -> DataFrame:
     """The landing folder as a stream, oldest landing file first, at most
     ``landings_per_batch`` landing files per micro-batch."""
