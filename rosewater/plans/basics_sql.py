@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the basic operator jobs."""
+"""Oracle SQL (DuckDB dialect) for the basic operator jobs."""
 
 from __future__ import annotations
 

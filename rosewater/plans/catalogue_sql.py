@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the catalogue analyses return.
+"""Oracle SQL (DuckDB dialect) stating what the catalogue analyses return.
 
 Each constant is a complete query over the raw tables registered as views under
 their own names (``product_info``, ``user_reviews``). They are slow, obvious

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the landing jobs return."""
+"""Oracle SQL (DuckDB dialect) stating what the landing jobs return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the data-quality jobs return."""
+"""Oracle SQL (DuckDB dialect) stating what the data-quality jobs return."""
 
 from __future__ import annotations
 

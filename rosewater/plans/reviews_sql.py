@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the review analyses return."""
+"""Oracle SQL (DuckDB dialect) stating what the review analyses return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Basic operator jobs against their reference SQL."""
+"""Basic operator jobs against their oracle SQL."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_oracle_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 

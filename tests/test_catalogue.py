@@ -1,4 +1,4 @@
-"""Catalogue analyses against their reference SQL on the sf0.01 tables."""
+"""Catalogue analyses against their oracle SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -33,5 +33,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_oracle_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)

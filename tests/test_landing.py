@@ -1,4 +1,4 @@
-"""Landing jobs against reference SQL, and the raw zone's replace-only-own rule."""
+"""Landing jobs against oracle SQL, and the raw zone's replace-only-own rule."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_oracle_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 

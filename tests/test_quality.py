@@ -1,4 +1,4 @@
-"""Data-quality jobs against their reference SQL on the sf0.01 tables."""
+"""Data-quality jobs against their oracle SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -29,5 +29,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_oracle_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)

@@ -1,4 +1,4 @@
-"""Review analyses against their reference SQL, and sketches against exact answers."""
+"""Review analyses against their oracle SQL, and sketches against exact answers."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_oracle_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
