@@ -343,14 +343,10 @@ REVIEW_RULES = [
 
 
 def flag_review_rules(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Review rows with one boolean column ``rule_<name>`` per validation rule.
-
-    Copies inside a landing share ``(source_file, landed_at, review_id)``; all but the
-    first of each such group count as exact repeats.
-    """
+    """Review rows with one boolean column ``rule_<name>`` per row-level rule (every
+    rule but ``exact_repeat``, which is a property of a group of rows)."""
     cols = reviews.columns
     ids = products.select(F.col("product_id").alias("known_id")).distinct()
-    copies = Window.partitionBy("source_file", "landed_at", "review_id").orderBy(F.lit(1))
     total = F.col("total_feedback_count").cast("long")
     parts = F.col("total_pos_feedback_count").cast("long") + F.col("total_neg_feedback_count").cast("long")
     joined = reviews.join(ids, F.col("product_id") == F.col("known_id"), "left")
@@ -364,14 +360,19 @@ def flag_review_rules(reviews: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("review_text").isNull() | (F.length(strip_whitespace("review_text")) == 0)).alias(
             "rule_blank_text"
         ),
-        (F.row_number().over(copies) > 1).alias("rule_exact_repeat"),
     )
 
 
 def review_validation(reviews: DataFrame, products: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Counts of current review rows breaking each rule; with ``out_dir``, rows with a
     bad rating, bad date or unknown product go to ``<out_dir>/quarantine`` with the
-    rules broken and the rest to ``<out_dir>/valid``."""
+    rules broken and the rest to ``<out_dir>/valid``.
+
+    Copies inside a landing share ``(source_file, landed_at, review_id)``, so the
+    exact repeats (all but one of each group of copies) are counted as rows minus
+    distinct keys, a narrow aggregate that never moves whole rows; the other rules
+    are row-level flags.
+    """
     flagged = flag_review_rules(reviews, products)
     if out_dir:
         flagged = flagged.checkpoint()
@@ -380,7 +381,11 @@ def review_validation(reviews: DataFrame, products: DataFrame, out_dir: str | No
             broken.where(F.size("rules") > 0).select(*reviews.columns, "rules"), f"{out_dir}/quarantine"
         )
         write_parquet(broken.where(F.size("rules") == 0).select(*reviews.columns), f"{out_dir}/valid")
-    return _rule_counts(flagged, REVIEW_RULES)
+    row_rules = [r for r in REVIEW_RULES if r != "exact_repeat"]
+    repeats = reviews.agg(
+        (F.count(F.lit(1)) - F.count_distinct("source_file", "landed_at", "review_id")).alias("n_rows")
+    ).select(F.lit("exact_repeat").alias("rule"), "n_rows")
+    return _rule_counts(flagged, row_rules).unionByName(repeats)
 
 
 # Jobs over a data folder of raw tables.
