@@ -12,7 +12,7 @@ have, and the shingles that may share a bit, bound the overlap of any two sets b
 them, and pairs of nodes that cannot reach the least similarity are left. What remains is
 checked exactly, unless both sets are in one component already.
 
-A family too large for a group is dealt over several, anew in each of a few rounds, which
+A family too large for a group is dealt over several groups in a few ways at once, which
 joins copies without comparing all of them. Afterwards only those groups meet whose
 sets are not in one component yet.
 """
@@ -187,21 +187,14 @@ def _families(sets: DataFrame) -> DataFrame:
     return connected_components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("family"))
 
 
-def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
-    joined = members.drop("component").join(roots, "set_id", "left")
-    return joined.withColumn("component", F.coalesce("root", "set_id")).drop("root")
-
-
 def _join_large(members: DataFrame, percent: int) -> DataFrame:
     """Links within families larger than a group, ``members(family, size, set_id, shingles)``."""
-    groups = F.ceil(F.col("size") / GROUP_SETS)
-    found, links = members.withColumn("component", F.col("set_id")), None
-    for deal in range(DEALS):
-        dealt = F.xxhash64("family", F.pmod(F.xxhash64("set_id", F.lit(deal)), groups))
-        new = _join_groups(found.withColumn("group", dealt), percent)
-        links = new if links is None else links.unionByName(new)
-        found = _with_components(members, links)
+    deal = F.pmod(F.xxhash64("set_id", "deal"), F.ceil(F.col("size") / GROUP_SETS))
+    dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(DEALS))))
+    dealt = dealt.withColumns({"component": F.col("set_id"), "group": F.xxhash64("family", "deal", deal)})
+    links = _join_groups(dealt, percent)
+    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    found = members.join(roots, "set_id", "left").withColumn("component", F.coalesce("root", "set_id"))
     # A component that fills a group has groups of its own; the others share theirs.
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     own = F.col("n") >= GROUP_SETS
