@@ -88,15 +88,9 @@ def not_nan(column: ColumnOrName) -> Column:
     return F.nanvl(c, F.lit(None).cast(DoubleType()))
 
 
-def finite(column: ColumnOrName) -> Column:
-    """True for a number that is neither NULL, NaN nor infinite."""
-    c = _col(column).cast("double")
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
 def cents(column: ColumnOrName) -> Column:
     """A price rounded to whole cents as an exact decimal; NULL for NULL, NaN or infinity."""
-    return _col(column).try_cast("decimal(14,2)")
+    return _col(column).try_cast("decimal(38,2)")
 
 
 def order_key_low_missing(column: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosewater.functions.expressions import ColumnOrName, _col
 
 _ELEMENT = r"""'[^']*'|"[^"]*\""""
-_LIST_PATTERN = rf"^\[(?:(?:{_ELEMENT})(?: *, *(?:{_ELEMENT}))*)?\]$"
+_LIST_PATTERN = rf"^\[(?:(?:{_ELEMENT})(?: *, *(?:{_ELEMENT}))*+)?\]$"
 _ESCAPE = r"\\x([0-9a-fA-F]{2})"
 
 

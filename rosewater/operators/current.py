@@ -33,13 +33,14 @@ def superseded_landings(reviews: DataFrame) -> DataFrame:
 def current_reviews(reviews: DataFrame) -> DataFrame:
     """The rows of each source file's latest landing; repeats inside it are kept.
 
-    Rows of superseded landings are removed with an anti-join. The wide review rows
-    are never grouped, and the superseded set holds only re-sent landings, so it is
-    small enough for adaptive execution to broadcast it after measuring it, which
-    leaves the review scan unshuffled; above the broadcast threshold the join falls
-    back to a shuffle join.
+    Rows of superseded landings are removed with an anti-join. The superseded landings
+    are found and counted first, from two narrow columns, so that Spark knows their size
+    when it plans the join: it broadcasts them and leaves the review rows where they are,
+    or shuffles both sides if they exceed the broadcast threshold.
     """
-    kept = reviews.join(superseded_landings(reviews), ["source_file", "landed_at"], "left_anti")
+    superseded = superseded_landings(reviews).cache()
+    superseded.count()
+    kept = reviews.join(superseded, ["source_file", "landed_at"], "left_anti")
     return kept.select(*reviews.columns)
 
 

@@ -52,6 +52,8 @@ def connected_components(
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still changed after {max_rounds} rounds")
     author_labels = _persist_round(
         edges.join(labels, "product_id").groupBy("author_id").agg(F.min("label").alias("label"))
     )
@@ -118,8 +120,10 @@ def pagerank(
         )
 
     p_rank = _persist_round(p_deg.withColumn("rank", F.lit(1.0 / n)))
-    done = 0
-    while done < max_rounds:
+    done, change = 0, float("inf")
+    while change >= tol:
+        if done >= max_rounds:
+            raise RuntimeError(f"ranks still moved by {change} after {done} rounds")
         new_p = p_rank
         for _ in range(rounds_per_checkpoint):
             new_p = step(step(new_p, "product_id", a_deg, "author_id"), "author_id", p_deg, "product_id")
@@ -131,8 +135,6 @@ def pagerank(
             .first()[0]
         ) or 0.0
         p_rank = new_p
-        if change < tol:
-            break
     a_rank = _persist_round(step(p_rank, "product_id", a_deg, "author_id"))
     total = (a_rank.agg(F.sum("rank")).first()[0] or 0.0) + (p_rank.agg(F.sum("rank")).first()[0] or 0.0)
     scale = 1.0 / total if total else 1.0
@@ -187,4 +189,6 @@ def ridge_offsets(
         a, b = new_a.drop("old"), new_b.drop("old")
         if moved < tol:
             break
+    else:
+        raise RuntimeError(f"offsets still moved by {moved} after {max_rounds} rounds")
     return a, b

@@ -500,9 +500,12 @@ def _with_reviews(fn):
     return job
 
 
-def _catalogue_only(fn):
+def _catalogue_only(fn, *columns: str):
+    """A job over the catalogue. ``columns`` name what it reads, if that is little: rows of
+    one product are reduced to one as a whole, so Spark cannot tell by itself."""
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(catalogue(spark, data_dir))
+        return fn(catalogue(spark, data_dir, *columns))
 
     job.__doc__ = fn.__doc__
     job.__name__ = f"{fn.__name__}_job"
@@ -510,7 +513,7 @@ def _catalogue_only(fn):
 
 
 value_distribution_job = _catalogue_only(value_distribution)
-numeric_histogram_job = _catalogue_only(numeric_histogram)
+numeric_histogram_job = _catalogue_only(numeric_histogram, "price_usd")
 brand_performance_job = _with_reviews(brand_performance)
 category_performance_job = _with_reviews(category_performance)
 monthly_review_trend_job = _with_reviews(monthly_review_trend)
@@ -518,7 +521,7 @@ top_products_per_category_job = _with_reviews(top_products_per_category)
 price_band_satisfaction_job = _with_reviews(price_band_satisfaction)
 catalogue_rating_drift_job = _with_reviews(catalogue_rating_drift)
 flag_performance_job = _with_reviews(flag_performance)
-ingredient_frequency_job = _catalogue_only(ingredient_frequency)
+ingredient_frequency_job = _catalogue_only(ingredient_frequency, "ingredients")
 ingredient_rating_job = _with_reviews(ingredient_rating)
 highlight_tag_performance_job = _with_reviews(highlight_tag_performance)
 out_of_stock_demand_job = _with_reviews(out_of_stock_demand)

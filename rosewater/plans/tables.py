@@ -27,9 +27,13 @@ def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_reviews")
 
 
-def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One catalogue row per product id (see :func:`catalogue_rows`), raw columns."""
-    return catalogue_rows(raw_products(spark, data_dir))
+def catalogue(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One catalogue row per product id (see :func:`catalogue_rows`), raw columns. With
+    ``columns``, only these and the ones that choose the row are read."""
+    products = raw_products(spark, data_dir)
+    if columns:
+        products = products.select(*dict.fromkeys(["product_id", "loves_count", "price_usd", *columns]))
+    return catalogue_rows(products)
 
 
 def reviews_now(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,15 +22,15 @@ from pyspark.sql.types import (
     StructType,
 )
 
-# A comma followed by an even number of quote characters up to the end of the text.
-_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+# A comma and the field after it, read in one pass. A comma goes before the first field.
+_FIELD = ',((?:"[^"]*+"|[^,"]++)*+)'
 _QUOTED = '(?s)^".*"$'
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def split_record(line: Column) -> Column:
     """The raw field texts of a record, quotes still on."""
-    return F.split(line, _SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from rosewater.operators.graph import connected_components
 from rosewater.plans import network
 from rosewater.plans.tables import reviews_now
 
@@ -145,3 +146,23 @@ def test_near_duplicates_found(spark, sf0001):
     assert sum(k in got for k in want) >= 0.9 * len(want)
     for k, v in got.items():
         assert v == pytest.approx(len(sh[k[0]] & sh[k[1]]) / len(sh[k[0]] | sh[k[1]]))
+
+
+def test_every_pair_of_one_template_is_found(spark):
+    # Made-up reviews: one long text with a different last word each.
+    words = " ".join(f"word{i}" for i in range(60))
+    texts = spark.range(700).selectExpr(f"concat('{words} ', id) AS review_text")
+    assert network.near_duplicate_reviews(texts).count() == 700 * 699 // 2
+
+
+def test_prolific_reviewer_loses_no_neighbour(spark):
+    edges = spark.range(1200).selectExpr("7L AS author_id", "concat('P', id) AS product_id")
+    found = network.similar_products_by_reviewers(edges, k=3, min_authors=1)
+    assert found.count() == 3600 and found.where("similarity <> 1").count() == 0
+
+
+def test_unfinished_loop_is_an_error(spark):
+    edges = spark.createDataFrame([(1, "P2"), (1, "P1"), (2, "P2"), (2, "P3")], "author_id long, product_id string")
+    products = edges.select("product_id").distinct()
+    with pytest.raises(RuntimeError):
+        connected_components(edges, products, max_rounds=1)
