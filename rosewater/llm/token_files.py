@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rosewater.llm.byte_bpe import byte_letters
 from rosewater.llm.pieces import PieceIds, encode_text, latin_pieces
 from rosewater.plans.tables import read_table
 from rosewater.session import fresh_dir
@@ -63,11 +64,17 @@ def library_encoder(spec: str) -> tuple[PieceIds, dict[str, int]]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids_of(piece: str) -> bytes:
+    merge, letters = tokenizer.model.tokenize, dict(enumerate(byte_letters()))
+
+    def ids_of_word(word: str) -> bytes:
+        # A single word needs only the library's merges, not its splitter.
+        return array("i", [t.id for t in merge(word.encode().decode("latin-1").translate(letters))]).tobytes()
+
+    def ids_of_piece(piece: str) -> bytes:
         return array("i", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return latin_pieces(ids_of, ids_of), special
+    return latin_pieces(ids_of_word, ids_of_piece), special
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
