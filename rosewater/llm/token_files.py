@@ -36,7 +36,7 @@ CHUNKS = (
     "part int, chunk int, first_position long, n_ids long, "
     "doc_ids array<bigint>, lengths array<bigint>, planes array<binary>"
 )
-DOCUMENTS = "part int, position long, doc_id long, n_tokens long, ids binary"
+DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -125,9 +125,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 ends = np.cumsum(row["lengths"], dtype=np.int64)
                 starts = ends - row["lengths"]
                 columns = [
-                    pa.array(np.full(len(ends), row["part"], dtype=np.int32)),
-                    pa.array(starts + row["first_position"]),
                     pa.array(row["doc_ids"], pa.int64()),
+                    pa.array(starts + row["first_position"]),
                     pa.array(row["lengths"], pa.int64()),
                     pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
                 ]
@@ -137,11 +136,9 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     offsets = parts.select("part", F.coalesce(F.sum("part_ids").over(before), F.lit(0)).alias("before_part"))
-    return (
-        chunks.mapInArrow(documents, DOCUMENTS)
-        .join(offsets, "part")
-        .select("doc_id", (F.col("before_part") + F.col("position")).alias("start"), "n_tokens", "ids")
-    )
+    # Joined while the ids are still compressed, a row for each chunk.
+    placed = chunks.join(offsets, "part").withColumn("first_position", F.col("before_part") + F.col("first_position"))
+    return placed.select(*chunks.columns).mapInArrow(documents, DOCUMENTS)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
