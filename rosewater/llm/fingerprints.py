@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosewater.plans.tables import read_table
+from rosewater.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SCALE = 4
 STRETCH_BITS = 8
 LAST_ID = 2**63 - 1
+#: Up to so many first ids are sent to all executors, else the texts are shuffled to them.
+BROADCAST_ROWS = 1_000_000
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -98,8 +101,12 @@ def with_next(docs: DataFrame) -> DataFrame:
     )
     stretch = F.shiftright("place", STRETCH_BITS).alias("stretch")
     places = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("place"))
-    firsts = places.groupBy(stretch).agg(F.min("place").alias("first_id"))
-    heads = rows.join(firsts.select(F.col("first_id").alias("place")), "place", "left_semi")
+    ensure_checkpoint_dir(docs.sparkSession)
+    firsts = places.groupBy(stretch).agg(F.min("place").alias("first_id")).checkpoint()
+    first_places = firsts.select(F.col("first_id").alias("place"))
+    if firsts.count() <= BROADCAST_ROWS:
+        first_places = F.broadcast(first_places)
+    heads = rows.join(first_places, "place", "left_semi")
     heads = heads.groupBy("place").agg(F.min("text").alias("text"))
     following = (
         _next_stretches(firsts)
