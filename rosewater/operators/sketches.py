@@ -15,38 +15,15 @@ from pyspark.sql import functions as F
 from rosewater.functions.expressions import ratio
 
 
-def distinct_estimate(
-    df: DataFrame, key: str, value: str, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
+def distinct_estimate(df: DataFrame, key: str, value: str, lg_entries: int = 12) -> DataFrame:
     """Per ``key``: row count and an estimate of the distinct non-NULL ``value``s.
 
-    The estimate is a HyperLogLog++ sketch with relative standard deviation ``rsd``.
-    Groups whose estimate is at most ``exact_below`` are recounted exactly; those
-    have few distinct values by construction, so the exact recount shuffles at most
-    ``exact_below`` pairs per group, and small groups, where a sketch's relative
-    error is largest, come out exact.
+    The estimate is a theta sketch of ``2 ** lg_entries`` hashes. It counts exactly until
+    it is full, and has a relative standard error of about ``2 ** (-lg_entries / 2)``
+    beyond that.
     """
-    sketch = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.approx_count_distinct(value, rsd).alias("sketch"),
-    )
-    small = sketch.where(F.col("sketch") <= exact_below).select(key)
-    exact = (
-        df.where(F.col(value).isNotNull())
-        .join(small, key, "left_semi")
-        .select(key, value)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact, key, "left").select(
-        key,
-        "n_reviews",
-        F.when(F.col("sketch") <= exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("sketch"))
-        .cast("long")
-        .alias("estimate"),
-    )
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries))
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_reviews"), estimate.cast("long").alias("estimate"))
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:

@@ -360,14 +360,20 @@ def approx_review_length_percentiles(reviews: DataFrame) -> DataFrame:
 def stratified_review_sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """About ``fraction`` of the rows of every star score, chosen at random.
 
-    Selection hashes each row's identity with the seed, so it does not depend on
-    partitioning or row order: the same seed always draws the same sample, also
-    when a task is re-run after an executor loss. Every group is sampled at the same
-    rate, so each contributes about ``fraction`` of its rows.
+    Selection hashes each row's identity and copy number with the seed, so it does not
+    depend on partitioning or row order: the same seed always draws the same sample,
+    also when a task is re-run after an executor loss. Exact repeats are drawn one by
+    one. Every group is sampled at the same rate, so each contributes about
+    ``fraction`` of its rows.
     """
-    scale = 1 << 40
-    u = F.pmod(F.xxhash64(F.lit(seed), "source_file", "landed_at", "review_id"), F.lit(scale))
-    return reviews.where(u < F.lit(int(fraction * scale)))
+    scale, identity = 1 << 40, ["source_file", "landed_at", "review_id"]
+    u = F.pmod(F.xxhash64(F.lit(seed), *identity, "copy"), F.lit(scale))
+    copies = reviews.groupBy(*identity).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    drawn = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "n"))).where(u < F.lit(int(fraction * scale)))
+    taken = drawn.groupBy(*identity).agg(F.count(F.lit(1)).cast("int").alias("taken")).alias("t")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in identity]
+    found = reviews.alias("r").join(taken, same).select("r.*", "taken").dropDuplicates(identity)
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "taken"))).select(*reviews.columns)
 
 
 def _current(fn):

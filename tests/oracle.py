@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["product_info", "user_reviews", "review_csv_lines", "landed_files"]
+TABLES = ["product_info", "user_reviews", "review_csv_lines", "landed_files", "catalogue_history"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -31,6 +31,7 @@ def test_recommendations_skip_reviewed_products(spark, sf001):
     recs = models.product_recommendations_job(spark, sf001)
     reviewed = reviews_now(spark, sf001).select("author_id", "product_id").distinct()
     assert recs.join(reviewed, ["author_id", "product_id"], "left_semi").count() == 0
+    assert recs.select("author_id").distinct().count() == reviewed.dropna().select("author_id").distinct().count()
     per_author = recs.groupBy("author_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("m"))
     assert per_author.where((F.col("n") > 10) | (F.col("n") != F.col("m"))).count() == 0
     n_products = reviews_now(spark, sf001).select("product_id").distinct().count()
@@ -38,6 +39,14 @@ def test_recommendations_skip_reviewed_products(spark, sf001):
         assert per_author.where(F.col("n") < 10).count() == 0
 
 
+def test_reviewers_without_stars_get_popular_products(spark):
+    rows = [(1, "a", 5), (1, "b", 4), (2, "a", 5), (2, "c", 3), (3, "a", None), (None, "a", 5), (4, None, 5)]
+    reviews = spark.createDataFrame(rows, "author_id long, product_id string, rating int")
+    got = {(r.author_id, r.product_id): r.score for r in models.product_recommendations(reviews, k=2).collect()}
+    assert set(got) == {(1, "c"), (2, "b"), (3, "b"), (3, "c")}
+    assert got[1, "c"] is not None and got[3, "b"] is None
+
+
 def test_topics_and_segments_shape(spark, sf001):
     topics = models.review_topic_clusters_job(spark, sf001)
     assert topics.select("topic").distinct().count() == 8

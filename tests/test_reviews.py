@@ -82,6 +82,14 @@ def test_sample_is_stratified_and_repeatable(spark, sf001):
     assert first.columns == raw_reviews(spark, sf001).columns
 
 
+def test_exact_repeats_are_drawn_one_by_one(spark, sf001):
+    row = reviews_now(spark, sf001).limit(1)
+    copies = row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2000)))).drop("copy")
+    drawn = r.stratified_review_sample(copies, fraction=0.5)
+    assert 900 < drawn.count() < 1100
+    assert drawn.distinct().count() == 1
+
+
 def test_heavy_hitters_listed(spark, sf001):
     cols, rows = duckdb_rows(sf001, q.HEAVY_HITTER_AUTHORS)
     assert len(rows) > 0
