@@ -19,9 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from rosewater.functions.expressions import parse_timestamp, strict_date
+from rosewater.functions.expressions import parse_timestamp, strict_date, utc_midnight
 from rosewater.schemas import LANDED_REVIEW_SCHEMA
 
 # Rows whose event time is more than this many days before the latest event time
@@ -72,21 +72,15 @@ def start_daily_product_counts(
     later ones, so the rule is applied here: each batch reads the greatest event
     time of earlier batches from a small state folder (one row per batch), extends
     it landing by landing over the batch's own landings (a running maximum over at
-    most ``landings_per_batch`` rows, broadcast back), appends its per-(product,
-    day) counts to ``counts_dir`` and its late rows to ``late_dir``, then records its
-    greatest event time. A re-run batch rewrites the same three folders with the
-    same rows.
+    most ``landings_per_batch`` rows, broadcast back) and writes its late rows to
+    ``late_dir``.
+
+    A day closes when the watermark of the next batch lies after it, as no row can
+    join it any more. Its counts are then written to ``counts_dir``, once. The counts of
+    open days are carried from batch to batch in ``state_dir``, a snapshot for each.
+    A re-run batch starts from the snapshot before it and rewrites the same rows.
     """
     spark = stream.sparkSession
-    state_schema = StructType.fromJson(
-        {
-            "type": "struct",
-            "fields": [
-                {"name": "max_event", "type": "timestamp", "nullable": True, "metadata": {}},
-                {"name": "batch_id", "type": "integer", "nullable": True, "metadata": {}},
-            ],
-        }
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         events = (
@@ -94,8 +88,8 @@ def start_daily_product_counts(
             .withColumn("event_time", parse_timestamp("submission_time"))
             .where(F.col("event_time").isNotNull())
         )
-        earlier = _read_batches(spark, state_dir, state_schema).where(F.col("batch_id") < batch_id)
-        previous = earlier.agg(F.max("max_event")).scalar()
+        mark = _read_batches(spark, f"{state_dir}/marks/batch_id={batch_id - 1}", MARK_SCHEMA)
+        previous = mark.agg(F.max("max_event")).scalar()
         before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
         marks = events.groupBy("landed_at").agg(F.max("event_time").alias("m")).select(
             "landed_at",
@@ -113,12 +107,19 @@ def start_daily_product_counts(
             .groupBy("product_id", F.col("event_date").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_reviews"))
         )
-        _write_batch(counts, counts_dir, batch_id)
+        carried = _read_batches(spark, f"{state_dir}/open/batch_id={batch_id - 1}", COUNTS_SCHEMA)
+        counts = _add_counts(counts.unionByName(carried)).checkpoint()
+        reached = marked.select(F.col("event_time").alias("max_event")).unionByName(mark)
+        reached = reached.agg(F.max("max_event").alias("max_event")).checkpoint()
+        next_watermark = reached.select(F.col("max_event") - F.expr(f"INTERVAL {LATE_DAYS} DAYS")).scalar()
+        closed = F.coalesce(utc_midnight("day") < next_watermark, F.lit(False))
+        _write_batch(counts.where(closed), counts_dir, batch_id)
+        _write_batch(counts.where(~closed), f"{state_dir}/open", batch_id)
         late = marked.where(F.col("late")).select(
             "source_file", "landed_at", "review_id", "product_id", "event_date", "watermark"
         )
         _write_batch(late, late_dir, batch_id)
-        _write_batch(marked.agg(F.max("event_time").alias("max_event")), state_dir, batch_id)
+        _write_batch(reached, f"{state_dir}/marks", batch_id)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -140,12 +141,24 @@ COUNTS_SCHEMA = StructType.fromJson(
 )
 
 
-def read_daily_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """Counts per (product, day) over every batch appended so far."""
-    parts = _read_batches(spark, counts_dir, COUNTS_SCHEMA)
+MARK_SCHEMA = StructType([StructField("max_event", TimestampType())])
+
+
+def _add_counts(parts: DataFrame) -> DataFrame:
     return parts.groupBy("product_id", "day").agg(F.sum("n_reviews").cast("long").alias("n_reviews"))
 
 
+def read_daily_counts(spark: SparkSession, counts_dir: str, state_dir: str) -> DataFrame:
+    """Counts per (product, day): the closed days and, as far as they have come, the days
+    still open after the last batch."""
+    closed = _read_batches(spark, counts_dir, COUNTS_SCHEMA).select(*COUNTS_SCHEMA.fieldNames())
+    marks = _read_batches(spark, f"{state_dir}/marks", StructType([*MARK_SCHEMA.fields, StructField("batch_id", LongType())]))
+    last = marks.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return closed
+    return closed.unionByName(_read_batches(spark, f"{state_dir}/open/batch_id={last}", COUNTS_SCHEMA))
+
+
 LATE_SCHEMA = StructType.fromJson(
     {
         "type": "struct",
@@ -172,9 +185,9 @@ def start_review_dedup(
     """Emits each review row unless a copy (equal in every column but ``landed_at``)
     was emitted in the same landing or at most ``memory_days`` days earlier.
 
-    Emitted rows append to ``out_dir``. Remembered copies are a state table of
-    (digest, emission time) per batch; a batch reads only emissions recent enough to
-    matter. Within a batch, each content digest's landing instants (at most one per
+    Emitted rows append to ``out_dir``. Remembered copies are a snapshot of (digest,
+    last emission) for each batch, which carries forward only emissions recent enough
+    to matter to later landings. Within a batch, each content digest's landing instants (at most one per
     landing the batch carries) are walked in order with ``aggregate``: an instant
     emits when no earlier emission of that content is within ``memory_days``.
     """
@@ -186,7 +199,6 @@ def start_review_dedup(
             "fields": [
                 {"name": "key", "type": "string", "nullable": True, "metadata": {}},
                 {"name": "emitted_at", "type": "timestamp", "nullable": True, "metadata": {}},
-                {"name": "batch_id", "type": "integer", "nullable": True, "metadata": {}},
             ],
         }
     )
@@ -194,16 +206,8 @@ def start_review_dedup(
     def sink(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("key", content_key(columns))
         per_landing = keyed.dropDuplicates(["key", "landed_at"])
-        start = batch.agg(F.min("landed_at")).scalar()
-        last = (
-            _read_batches(spark, state_dir, state_schema)
-            .where(
-                (F.col("batch_id") < batch_id)
-                & (F.col("emitted_at") >= start - F.expr(f"INTERVAL {memory_days} DAYS"))
-            )
-            .groupBy("key")
-            .agg(F.max("emitted_at").alias("last"))
-        )
+        remembered = _read_batches(spark, f"{state_dir}/batch_id={batch_id - 1}", state_schema)
+        last = remembered.withColumnRenamed("emitted_at", "last")
         memory = F.expr(f"INTERVAL {memory_days} DAYS")
         initial = F.struct(F.col("last").alias("last"), F.array().cast("array<timestamp>").alias("emitted"))
 
@@ -219,7 +223,10 @@ def start_review_dedup(
         )
         emitted = per_landing.join(chosen, ["key", "landed_at"], "left_semi").checkpoint(eager=True)
         _write_batch(emitted.drop("key"), out_dir, batch_id)
-        _write_batch(emitted.select("key", F.col("landed_at").alias("emitted_at")), state_dir, batch_id)
+        known = emitted.select("key", F.col("landed_at").alias("emitted_at")).unionByName(remembered)
+        known = known.groupBy("key").agg(F.max("emitted_at").alias("emitted_at"))
+        latest = batch.agg(F.max("landed_at")).scalar()
+        _write_batch(known.where(F.col("emitted_at") >= latest - memory), state_dir, batch_id)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
