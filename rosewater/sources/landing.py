@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from rosewater.operators.current import current_reviews
+from rosewater.session import ensure_checkpoint_dir
+from rosewater.sources.csv import read_csv
+
+#: How a download folder's name gives the instant its files landed.
+DOWNLOAD_NAME = "yyyy-MM-dd'T'HH-mm-ss.SSSSSSX"
+#: Up to so many landings are sent to all executors to pick out their rows.
+BROADCAST_LANDINGS = 500_000
 
 MANIFEST_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("landed_at", TimestampType())]
@@ -41,49 +47,78 @@ def applied_landings(spark: SparkSession, zone_dir: str) -> DataFrame:
     return _read_or_empty(spark, manifest_path(zone_dir), MANIFEST_SCHEMA)
 
 
-def _newer_than_applied(spark: SparkSession, rows: DataFrame, zone_dir: str) -> DataFrame:
-    have = applied_landings(spark, zone_dir).groupBy("source_file").agg(
-        F.max("landed_at").alias("applied_at")
-    )
-    latest = current_reviews(rows)
-    return (
-        latest.join(have, "source_file", "left")
+def _pending(spark: SparkSession, rows: DataFrame, zone_dir: str) -> DataFrame:
+    """``(source_file, landed_at)`` of the landings in ``rows`` not yet applied to a zone."""
+    landings = rows.select("source_file", "landed_at").distinct()
+    return landings.join(applied_landings(spark, zone_dir), ["source_file", "landed_at"], "left_anti")
+
+
+def _apply(spark: SparkSession, rows: DataFrame, pending: DataFrame, zone_dir: str, transform=None) -> int:
+    """Writes the rows of those ``pending`` landings that are the newest of their file,
+    then records all of them. Returns the number of pending landings."""
+    ensure_checkpoint_dir(spark)
+    pending = pending.checkpoint()
+    n, first = pending.agg(F.count(F.lit(1)), F.min(F.unix_micros("landed_at"))).first()
+    if n == 0:
+        return 0
+    have = applied_landings(spark, zone_dir).groupBy("source_file").agg(F.max("landed_at").alias("applied_at"))
+    newest = (
+        pending.groupBy("source_file")
+        .agg(F.max("landed_at").alias("landed_at"))
+        .join(have, "source_file", "left")
         .where(F.col("applied_at").isNull() | (F.col("landed_at") > F.col("applied_at")))
-        .drop("applied_at")
+        .select("source_file", "landed_at")
     )
+    # The oldest pending instant is a constant, so the scan skips history before it.
+    recent = rows.where(F.col("landed_at") >= F.timestamp_micros(F.lit(first)))
+    newest = F.broadcast(newest) if n <= BROADCAST_LANDINGS else newest
+    incoming = recent.join(newest, ["source_file", "landed_at"], "left_semi").select(*rows.columns)
+    _write_partitions(transform(incoming) if transform else incoming, zone_dir)
+    pending.write.mode("append").parquet(manifest_path(zone_dir))
+    return n
 
 
 def _write_partitions(df: DataFrame, zone_dir: str) -> None:
+    """Overwrites the partitions of the files in ``df``. Rows of a file are brought together
+    first, so it becomes one output file, or a few if it is large."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "source_file")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(zone_dir)
     )
 
 
-def _record(rows: DataFrame, zone_dir: str) -> None:
-    rows.select("source_file", "landed_at").distinct().write.mode("append").parquet(
-        manifest_path(zone_dir)
-    )
-
-
-def land_raw(spark: SparkSession, rows: DataFrame, zone_dir: str) -> None:
+def land_raw(spark: SparkSession, rows: DataFrame, zone_dir: str) -> int:
     """Lands review rows (any number of landings) in the raw zone, unchanged.
 
     For each file only its latest landing is kept; it replaces the file's partition
     when newer than what the zone holds, and other files' partitions are untouched.
-    Landing the same rows twice, or landings in any order, gives the same zone.
+    Landings applied before are skipped, so a rerun writes nothing, and landings in any
+    order give the same zone. Returns the number of landings applied.
     """
-    incoming = _newer_than_applied(spark, rows, zone_dir)
-    _write_partitions(incoming, zone_dir)
-    _record(rows, zone_dir)
+    return _apply(spark, rows, _pending(spark, rows, zone_dir), zone_dir)
+
+
+def read_download(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Rows of the headed CSV files lying directly in a download folder, ready to land:
+    ``schema``'s columns bound by position, ``source_file`` from the file's name and
+    ``landed_at`` from the folder's, which follows ``DOWNLOAD_NAME``. Other files and
+    sub-folders are skipped, as are names that Spark hides (a leading ``_`` or ``.``)."""
+    rows = read_csv(spark, folder, schema, multiline=True, path_glob_filter="*.csv")
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    return rows.select(
+        *schema.fieldNames(),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.to_timestamp(F.lit(name), DOWNLOAD_NAME).alias("landed_at"),
+    )
 
 
 def read_zone(spark: SparkSession, zone_dir: str, schema: StructType) -> DataFrame:
     """A zone written by :func:`land_raw` or :func:`load_incremental`, in ``schema``'s
     column order; ``source_file`` comes from the partition folders."""
-    return spark.read.schema(schema).parquet(zone_dir).select(*schema.fieldNames())
+    return _read_or_empty(spark, zone_dir, schema).select(*schema.fieldNames())
 
 
 def load_incremental(
@@ -102,18 +137,7 @@ def load_incremental(
     landings on restart, which rewrites the same partitions with the same rows.
     Returns the number of landings applied.
     """
-    loaded = applied_landings(spark, table_dir)
-    pending = rows.select("source_file", "landed_at").distinct().join(
-        loaded, ["source_file", "landed_at"], "left_anti"
-    )
+    pending = _pending(spark, rows, table_dir)
     if max_landings is not None:
         pending = pending.orderBy("landed_at", "source_file").limit(max_landings)
-    pending = pending.checkpoint(eager=True)
-    n = pending.count()
-    if n == 0:
-        return 0
-    batch = rows.join(pending, ["source_file", "landed_at"], "left_semi")
-    incoming = _newer_than_applied(spark, batch, table_dir)
-    _write_partitions(transform(incoming), table_dir)
-    pending.write.mode("append").parquet(manifest_path(table_dir))
-    return n
+    return _apply(spark, rows, pending, table_dir, transform)

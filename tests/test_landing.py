@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rosewater.plans import landing as j
 from rosewater.plans import landing_sql as q
 from rosewater.plans.tables import raw_reviews
-from rosewater.schemas import LANDED_REVIEW_SCHEMA
+from rosewater.schemas import LANDED_REVIEW_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
 from rosewater.session import fresh_dir
-from rosewater.sources.landing import land_raw, read_zone
+from rosewater.sources.landing import applied_landings, land_raw, read_download, read_zone
 from tests.oracle import assert_same
 
 CASES = [
@@ -72,3 +72,24 @@ def test_relanding_leaves_other_partitions_untouched(spark, sf0001, tmp_path):
     assert changed <= {f"source_file={some_file}"}
     zone_rows = read_zone(spark, zone, LANDED_REVIEW_SCHEMA)
     assert zone_rows.where(F.col("source_file") == some_file).agg(F.max("rating")).first()[0] == 1
+
+
+def test_download_folders_land_under_their_files_names(spark, tmp_path):
+    # Made-up files: one review sent again with another score, and files to skip.
+    def download(name, files):
+        for file, score in files.items():
+            target = tmp_path / name / file
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_text(",".join(REVIEW_COLUMNS).upper() + f"\n0,7,{score}" + "," * 16 + "\n")
+        return str(tmp_path / name)
+
+    first = download("2022-01-01T06-00-00.000000Z", {"a.csv": 1, "b.csv": 2, "c.CSV": 9, "notes.txt": 9, "sub/d.csv": 9})
+    second = download("2022-01-02T06-00-00.000000Z", {"a.csv": 5})
+    zone = fresh_dir(spark, "zone-test")
+    applied = [land_raw(spark, read_download(spark, f, REVIEW_SCHEMA), zone) for f in (second, first, second)]
+    assert applied == [1, 2, 0]
+    assert applied_landings(spark, zone).count() == 3
+    zone_rows = read_zone(spark, zone, LANDED_REVIEW_SCHEMA)
+    day = F.date_format(F.to_utc_timestamp("landed_at", F.current_timezone()), "dd HH")
+    found = zone_rows.select("source_file", "rating", day).collect()
+    assert sorted(map(tuple, found)) == [("a.csv", 5, "02 06"), ("b.csv", 2, "01 06")]
