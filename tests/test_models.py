@@ -56,6 +56,19 @@ def test_topics_and_segments_shape(spark, sf001):
     assert segments.select("product_id").distinct().count() == segments.count()
 
 
+def test_topics_count_every_word_and_review(spark):
+    texts = ["soft cream"] * 6 + ["soft velvety balm", "citrus scent", "!!", None]
+    reviews = spark.createDataFrame([(t,) for t in texts], "review_text string")
+    for buckets in (1 << 18, 2):
+        rows = models.review_topic_clusters(reviews, k=2, max_buckets=buckets).collect()
+        for topic in (0, 1):
+            of_topic = [r for r in rows if r.topic == topic]
+            assert {r.word for r in of_topic} == {"soft", "cream", "velvety", "balm", "citrus", "scent"}
+            assert abs(sum(r.weight for r in of_topic) - 1) < 1e-6
+        assert sum({r.topic: r.n_reviews for r in rows}.values()) == 8
+        assert {r.n_without_words for r in rows} == {2}
+
+
 def test_sentiment_tracks_stars(spark, sf001):
     out = models.review_sentiment_model_job(spark, sf001).where(F.col("n_reviews") >= 20)
     corr = out.stat.corr("avg_rating", "avg_sentiment")
