@@ -47,6 +47,13 @@ def test_reviewers_without_stars_get_popular_products(spark):
     assert got[1, "c"] is not None and got[3, "b"] is None
 
 
+def test_every_product_sharing_a_reviewer_is_scored(spark):
+    rows = [(1, "own", 5)] + [(a, p, 4) for a in range(2, 32) for p in ("own", f"p{a}")]
+    reviews = spark.createDataFrame(rows, "author_id long, product_id string, rating int")
+    got = models.product_recommendations(reviews, k=30).where("author_id = 1 AND score IS NOT NULL")
+    assert {r.product_id for r in got.collect()} == {f"p{a}" for a in range(2, 32)}
+
+
 def test_topics_and_segments_shape(spark, sf001):
     topics = models.review_topic_clusters_job(spark, sf001)
     assert topics.select("topic").distinct().count() == 8
