@@ -91,3 +91,5 @@ def test_pipeline_keeps_columns(spark, sf001):
     out = pipeline.run(spark, sf001)
     assert 0 < out.select("doc_id").distinct().count() < docs.count()
     assert out.where("n_tokens is null").count() == 0
+    digests = docs.selectExpr("doc_id", "sha2(cast(coalesce(text, '') as binary), 256) AS decoded_sha256")
+    assert out.join(digests, ["doc_id", "decoded_sha256"], "left_anti").count() == 0
