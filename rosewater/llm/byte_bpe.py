@@ -7,8 +7,10 @@ the short words that make up text; a piece of more than ``SCAN_LIMIT`` bytes (a
 URL, base64 data) keeps its ranks in a heap instead, with the same result in
 ``n log n`` steps.
 
-Encoding runs in Arrow batches inside tasks and moves no rows. A NULL text counts as
-empty; an empty text has no ids.
+Encoding runs in Arrow batches inside tasks and moves no rows. A task works on
+``SLICE_ROWS`` texts at a time and remembers the ids of up to ``REMEMBERED`` short pieces and as
+many words, some 60 MB, which bounds its memory. A NULL text counts as empty; an empty text
+has no ids.
 """
 
 from __future__ import annotations
@@ -25,13 +27,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import pre_tokenizers
 
 from rosewater.llm.pieces import PieceIds, encode_text, id_lists, latin_pieces
 from rosewater.plans.tables import read_table
 
 SCAN_LIMIT = 200
+SLICE_ROWS = 500
+REMEMBERED = 200_000
 _SHIFT = 24
 _MASK = (1 << _SHIFT) - 1
 _NONE = 1 << 62
@@ -138,25 +142,31 @@ def piece_encoder(vocabulary: Vocabulary) -> PieceIds:
     def merged_piece(piece: str) -> bytes:
         return b"".join([merged([letter_ids[c] for c in word]) for word, _ in split(piece)])
 
-    return latin_pieces(merged_word, merged_piece)
+    return latin_pieces(merged_word, merged_piece, REMEMBERED)
 
 
-def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(
+    df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids", decoded: str | None = None
+) -> DataFrame:
     """``df`` with the BPE ids of column ``text`` as an array column ``ids``, which takes
-    the place of a column of that name (``text`` itself, if the texts are not needed)."""
+    the place of a column of that name (``text`` itself, if the texts are not needed).
+    With ``decoded``, a column of that name holds what the ids decode to, in the same pass."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    kept = df.drop(ids)
+    added = [ids] if decoded is None else [ids, decoded]
+    kept = df.drop(*added)
     columns = [F.col(f"`{c}`") for c in kept.columns]
 
     def add_ids(batches):
         pieces, special = piece_encoder(shared.value), shared.value.special
-        for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            coded = id_lists([encode_text(t or "", pieces, special) for t in texts])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], coded], names=names)
-
-    names = [*kept.columns, ids]
-    schema = StructType([*kept.schema.fields, StructField(ids, ArrayType(IntegerType()))])
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
+            texts = batch.column(batch.num_columns - 1)
+            coded = id_lists([encode_text(t.as_py() or "", pieces, special) for t in texts])
+            found = [coded] if decoded is None else [coded, texts_of(coded, shared.value.tokens)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], names=names)
+
+    names = [*kept.columns, *added]
+    fields = [StructField(ids, ArrayType(IntegerType())), StructField(decoded or "", StringType())]
+    schema = StructType([*kept.schema.fields, *fields[: len(added)]])
     return df.select(*columns, F.col(text).cast("string").alias(ids)).mapInArrow(add_ids, schema)
 
 
@@ -167,12 +177,17 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str =
 
     @F.arrow_udf("string")
     def text_of(lists):
-        token = shared.value.__getitem__
-        return pa.array([b"".join(map(token, i)).decode("utf-8", "replace") for i in _rows(lists)], pa.string())
+        return texts_of(lists, shared.value)
 
     return df.withColumn(text, text_of(F.col(ids)))
 
 
+def texts_of(lists: pa.Array, tokens: list[bytes]) -> pa.Array:
+    """The text of each list of ids."""
+    token = tokens.__getitem__
+    return pa.array([b"".join(map(token, i)).decode("utf-8", "replace") for i in _rows(lists)], pa.string())
+
+
 def _rows(lists: pa.Array) -> Iterator[list[int]]:
     """The id lists of an Arrow array one by one, so that one row's ids are held as Python
     integers at a time; NULL becomes an empty list."""
@@ -190,10 +205,10 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = load_vocabulary(path)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode(encode(docs, vocabulary, ids="text").withColumnRenamed("text", "ids"), vocabulary)
+    coded = encode(docs, vocabulary, decoded="text")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -47,17 +47,20 @@ class PieceIds(dict):
         return packed
 
 
-def latin_pieces(encode_word: Callable[[str], bytes], encode_piece: Callable[[str], bytes]) -> PieceIds:
+def latin_pieces(
+    encode_word: Callable[[str], bytes], encode_piece: Callable[[str], bytes], limit: int = 500_000
+) -> PieceIds:
     """A memory that cuts pieces of Latin letters, digits and signs into words, which recur
-    more often than pieces do, and leaves any other piece to ``encode_piece``."""
-    words = PieceIds(encode_word)
+    more often than pieces do, and leaves any other piece to ``encode_piece``. Up to
+    ``limit`` pieces and as many words are remembered."""
+    words = PieceIds(encode_word, limit)
 
     def encode(piece: str) -> bytes:
         if LATIN.fullmatch(piece):
             return b"".join(map(words.__getitem__, LATIN_WORD.findall(piece)))
         return encode_piece(piece)
 
-    return PieceIds(encode)
+    return PieceIds(encode, limit)
 
 
 def encode_text(text: str, pieces: PieceIds, special: dict[str, int]) -> bytes:

@@ -49,6 +49,8 @@ def test_round_trip_keeps_rows_and_columns(spark, vocabulary):
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate([*ODD, None])], "doc_id long, text string, ids string")
     rows = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == [*ODD, ""]
+    once = byte_bpe.encode(docs, vocabulary, decoded="text").orderBy("doc_id").collect()
+    assert [(r.ids, r.text) for r in once] == [(r.ids, r.decoded) for r in rows]
     assert byte_bpe.encode(docs.limit(0), vocabulary).count() == 0
 
 
