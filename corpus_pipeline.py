@@ -40,10 +40,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """The documents' token ids, and the digest of the text that these decode to, which
     equals the document's own if it survived."""
     vocabulary = byte_bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary, ids="text")
-    decoded = byte_bpe.decode(coded.withColumnRenamed("text", "ids"), vocabulary)
-    digest = F.sha2(F.col("decoded").cast("binary"), 256)
-    return decoded.withColumns({"n_tokens": F.size("ids"), "decoded_sha256": digest}).drop("decoded")
+    coded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary, decoded="text")
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    return coded.withColumns({"n_tokens": F.size("ids"), "decoded_sha256": digest}).drop("text")
 
 
 STAGES = [
