@@ -6,6 +6,7 @@ every run takes a new sub-folder, so no job ever deletes what another wrote.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_name(purpose: str) -> str:
+    """A folder name that no other run uses and that sorts by time."""
+    return f"{purpose}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path for one run of a job, under :func:`shared_root`."""
     return f"{shared_root(spark)}/rosewater/{purpose}/{uuid.uuid4().hex}"

@@ -41,3 +41,28 @@ def replace_table(
         .saveAsTable(qualified)
     )
     return qualified
+
+
+def point_tables(spark: SparkSession, folders: dict[str, str], database: str) -> None:
+    """Points catalog tables to complete Parquet folders, all of them or none.
+
+    Only the catalog changes: readers see a table's old folder until its new one is named,
+    and no old folder is touched. If one table cannot be switched, those before it go back.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    undo: list[str] = []
+    try:
+        for name, folder in folders.items():
+            table = f"`{database}`.`{name}`"
+            if spark.catalog.tableExists(f"{database}.{name}"):
+                about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+                undo.append(f"ALTER TABLE {table} SET LOCATION '{about.data_type}'")
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            else:
+                undo.append(f"DROP TABLE IF EXISTS {table}")
+                spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+    except Exception:
+        for statement in reversed(undo):
+            spark.sql(statement)
+        raise
