@@ -7,6 +7,7 @@ its repetition starts from the same state. One load runs at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -42,11 +43,19 @@ class BatchTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{b}/{part}" for b in batches])
 
-    def add(self, parts: dict[str, DataFrame], whole: bool = False) -> None:
-        """Writes a batch and lets it count from then on."""
+    def add(
+        self,
+        parts: dict[str, DataFrame],
+        whole: bool = False,
+        check: Callable[[dict[str, DataFrame]], None] | None = None,
+    ) -> None:
+        """Writes a batch and lets it count from then on. ``check`` gets the written parts
+        before that; if it raises, the batch never counts."""
         batch = new_name("batch")
         for part, rows in parts.items():
             rows.write.parquet(f"{self.folder}/{batch}/{part}")
+        if check:
+            check({part: self.spark.read.schema(r.schema).parquet(f"{self.folder}/{batch}/{part}") for part, r in parts.items()})
         self._log(batch, whole)
 
     def _log(self, batch: str, whole: bool) -> None:
