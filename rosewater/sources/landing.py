@@ -6,6 +6,10 @@ replaces its own earlier copy, never another file's. Both writers here partition
 the files it carries. Each keeps a small manifest of applied landings beside its
 data, which makes reruns and restarts idempotent: a landing already applied, or
 older than what a partition holds, is skipped.
+
+Landings are known by the files that came, not by their rows: a file that lands again with
+nothing but its header takes its old rows with it. Such a landing writes no partition, so
+readers leave out rows that a later landing in the manifest has replaced.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from rosewater.session import ensure_checkpoint_dir
 from rosewater.sources.csv import read_csv
+from rosewater.sources.files import list_files
 
 #: How a download folder's name gives the instant its files landed.
 DOWNLOAD_NAME = "yyyy-MM-dd'T'HH-mm-ss.SSSSSSX"
@@ -47,12 +52,15 @@ def applied_landings(spark: SparkSession, zone_dir: str) -> DataFrame:
     return _read_or_empty(spark, manifest_path(zone_dir), MANIFEST_SCHEMA)
 
 
-def _pending(spark: SparkSession, rows: DataFrame, zone_dir: str) -> DataFrame:
-    """``(source_file, landed_at)`` of the landings in ``rows`` not yet applied to a zone."""
-    landings = rows.select("source_file", "landed_at").distinct()
+def _pending(spark: SparkSession, landings: DataFrame, zone_dir: str) -> DataFrame:
+    """The rows of ``landings(source_file, landed_at)`` not yet applied to a zone."""
     return landings.join(applied_landings(spark, zone_dir), ["source_file", "landed_at"], "left_anti")
 
 
+def _landings(rows: DataFrame) -> DataFrame:
+    return rows.select("source_file", "landed_at").distinct()
+
+
 def _apply(spark: SparkSession, rows: DataFrame, pending: DataFrame, zone_dir: str, transform=None) -> int:
     """Writes the rows of those ``pending`` landings that are the newest of their file,
     then records all of them. Returns the number of pending landings."""
@@ -98,7 +106,16 @@ def land_raw(spark: SparkSession, rows: DataFrame, zone_dir: str) -> int:
     Landings applied before are skipped, so a rerun writes nothing, and landings in any
     order give the same zone. Returns the number of landings applied.
     """
-    return _apply(spark, rows, _pending(spark, rows, zone_dir), zone_dir)
+    return _apply(spark, rows, _pending(spark, _landings(rows), zone_dir), zone_dir)
+
+
+def land_download(spark: SparkSession, folder: str, schema: StructType, zone_dir: str) -> int:
+    """Lands the CSV files of a download folder (see :func:`read_download`) in the raw zone by
+    the rules of :func:`land_raw`. What landed follows from the folder's listing, so files
+    are parsed once, and only if they are new. A file without rows ends its old ones."""
+    at = F.to_timestamp(F.lit(folder.rstrip("/").rsplit("/", 1)[-1]), DOWNLOAD_NAME)
+    files = list_files(spark, folder, "*.csv").select(F.col("file_name").alias("source_file"), at.alias("landed_at"))
+    return _apply(spark, read_download(spark, folder, schema), _pending(spark, files, zone_dir), zone_dir)
 
 
 def read_download(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -118,7 +135,9 @@ def read_download(spark: SparkSession, folder: str, schema: StructType) -> DataF
 def read_zone(spark: SparkSession, zone_dir: str, schema: StructType) -> DataFrame:
     """A zone written by :func:`land_raw` or :func:`load_incremental`, in ``schema``'s
     column order; ``source_file`` comes from the partition folders."""
-    return _read_or_empty(spark, zone_dir, schema).select(*schema.fieldNames())
+    newest = applied_landings(spark, zone_dir).groupBy("source_file").agg(F.max("landed_at").alias("newest"))
+    rows = _read_or_empty(spark, zone_dir, schema).join(newest, "source_file", "left")
+    return rows.where(F.col("newest").isNull() | (F.col("landed_at") >= F.col("newest"))).select(*schema.fieldNames())
 
 
 def load_incremental(
@@ -127,17 +146,19 @@ def load_incremental(
     table_dir: str,
     transform,
     max_landings: int | None = None,
+    landings: DataFrame | None = None,
 ) -> int:
     """Applies landings not yet loaded into a clean table, oldest first.
 
     ``rows`` are landed review rows of any number of landings; ``transform`` cleans
-    them. With ``max_landings``, at most that many of the oldest unloaded landings
-    are applied, as a run stopped early would. The manifest is appended only after
-    the table write succeeds, so a run that stops in between re-applies the same
+    them. ``landings(source_file, landed_at)`` lists what landed, such as the landings
+    applied to the raw zone; by default they are taken from the rows. With
+    ``max_landings``, at most that many of the oldest unloaded landings are applied, as
+    a run stopped early would. The manifest is appended only after the table write succeeds, so a run that stops in between re-applies the same
     landings on restart, which rewrites the same partitions with the same rows.
     Returns the number of landings applied.
     """
-    pending = _pending(spark, rows, table_dir)
+    pending = _pending(spark, _landings(rows) if landings is None else landings, table_dir)
     if max_landings is not None:
         pending = pending.orderBy("landed_at", "source_file").limit(max_landings)
     return _apply(spark, rows, pending, table_dir, transform)

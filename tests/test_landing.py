@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rosewater.plans import landing as j
 from rosewater.plans import landing_sql as q
 from rosewater.plans.tables import raw_reviews
-from rosewater.schemas import LANDED_REVIEW_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
+from rosewater.schemas import LANDED_REVIEW_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA, clean_review_schema
 from rosewater.session import fresh_dir
-from rosewater.sources.landing import applied_landings, land_raw, read_download, read_zone
+from rosewater.sources.landing import applied_landings, land_download, land_raw, read_zone
 from tests.oracle import assert_same
 
 CASES = [
@@ -86,10 +86,26 @@ def test_download_folders_land_under_their_files_names(spark, tmp_path):
     first = download("2022-01-01T06-00-00.000000Z", {"a.csv": 1, "b.csv": 2, "c.CSV": 9, "notes.txt": 9, "sub/d.csv": 9})
     second = download("2022-01-02T06-00-00.000000Z", {"a.csv": 5})
     zone = fresh_dir(spark, "zone-test")
-    applied = [land_raw(spark, read_download(spark, f, REVIEW_SCHEMA), zone) for f in (second, first, second)]
+    applied = [land_download(spark, f, REVIEW_SCHEMA, zone) for f in (second, first, second)]
     assert applied == [1, 2, 0]
     assert applied_landings(spark, zone).count() == 3
     zone_rows = read_zone(spark, zone, LANDED_REVIEW_SCHEMA)
     day = F.date_format(F.to_utc_timestamp("landed_at", F.current_timezone()), "dd HH")
     found = zone_rows.select("source_file", "rating", day).collect()
     assert sorted(map(tuple, found)) == [("a.csv", 5, "02 06"), ("b.csv", 2, "01 06")]
+
+
+def test_a_file_without_rows_ends_its_old_rows(spark, tmp_path):
+    # Made-up files: a lands with a review, then with its header alone, then with another one.
+    header, folders = ",".join(REVIEW_COLUMNS) + "\n", []
+    for day, files in enumerate([{"a.csv": 1, "b.csv": 2}, {"a.csv": None}, {"a.csv": 3}], 1):
+        folder = tmp_path / f"2022-01-0{day}T06-00-00.000000Z"
+        folder.mkdir()
+        for file, score in files.items():
+            (folder / file).write_text(header + (f"0,7,{score}" + "," * 16 + "\n" if score else ""))
+        folders.append(str(folder))
+    zone, table = fresh_dir(spark, "zone-test"), fresh_dir(spark, "table-test")
+    for n, scores in ((1, [1, 2]), (2, [2]), (3, [2, 3])):
+        landed = j.csv_folder_landing(spark, folders[:n], zone, table)
+        clean = read_zone(spark, table, clean_review_schema(with_landing=True))
+        assert [sorted(r.rating for r in rows.collect()) for rows in (landed, clean)] == [scores, scores]
