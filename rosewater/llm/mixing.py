@@ -5,8 +5,10 @@ number of copies. The whole part of that number is taken at once; the fractional
 are rounded in dependence on each other. Two documents at a time play against each
 other: words move from one to the other at random, in proportions that keep every
 document's expectation and the pair's total, until one of them is taken or left whole.
-The undecided one meets the next document. A source thus takes its target within the
-length of a single document.
+The undecided one meets the next document. Of two documents the shorter one is decided, so
+a long one would stay open to the end; it therefore plays against the rest of its bucket at
+once, each giving or taking its part, and is decided first. A source thus takes its target
+within the length of a short document, unless the others cannot make up for a long one.
 
 The games run in parallel over buckets of a few thousand documents. What each bucket
 leaves undecided plays on in the next level of a reduction tree, so no task sees more
@@ -24,6 +26,7 @@ from rosewater.plans.tables import read_table
 from rosewater.session import ensure_checkpoint_dir
 
 BUCKET_ROWS = 2000
+SHORT = 0.1
 DEFAULT_WEIGHTS = (3, 1, 2)
 
 
@@ -69,10 +72,39 @@ def source_targets(
     )
 
 
+def settle_long(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Rounds the chances of documents longer than ``SHORT`` times the mean, longest first.
+    What a document gains or loses comes from all that are still open, so that
+    ``sum(sizes * chances)`` and everyone's expectation are kept. If the others can make up
+    for a document one way only, it goes that way; if neither, it stays open."""
+    out = chances.copy()
+    order = np.argsort(-sizes, kind="stable")
+    order = order[(out[order] > 0) & (out[order] < 1)]
+    luck = rng.random(len(order))
+    for n in range(int((sizes[order] > SHORT * sizes[order].mean()).sum()) if len(order) else 0):
+        i, rest = order[n], order[n + 1 :]
+        p, q = out[i], out[rest]
+        if not 0 < p < 1:
+            continue
+        most = np.minimum(q / (1 - p), (1 - q) / p)
+        room = sizes[rest] @ most
+        if room >= sizes[i]:
+            part = most * (sizes[i] / room)
+            out[rest] = np.clip(q - (1 - p) * part if luck[n] < p else q + p * part, 0, 1)
+            out[i] = float(luck[n] < p)
+        elif sizes[rest] @ (1 - q) >= p * sizes[i]:
+            out[rest] = np.minimum(q + (1 - q) * (p * sizes[i] / (sizes[rest] @ (1 - q))), 1)
+            out[i] = 0.0
+        elif sizes[rest] @ q >= (1 - p) * sizes[i]:
+            out[rest] = np.maximum(q - q * ((1 - p) * sizes[i] / (sizes[rest] @ q)), 0)
+            out[i] = 1.0
+    return out
+
+
 def play(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, int]:
     """Rounds ``chances`` to 0 or 1 with ``sum(sizes * chances)`` kept, but for one document:
     its chance stays a fraction and its index is returned, or -1 if none is left."""
-    out = chances.copy()
+    out = settle_long(sizes, chances, rng)
     luck = rng.random(len(out))
     open_at = -1
     for i in np.flatnonzero((out > 0) & (out < 1)).tolist():
@@ -95,16 +127,16 @@ def play(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> tu
 
 
 def _round_level(rows: DataFrame, level: int, last: bool, seed: int) -> DataFrame:
-    """Plays within each ``(source, bucket)``. A last level decides its open document too."""
+    """Plays within each ``(source, bucket)``. A last level decides its open document too: it
+    is taken if that brings the source nearer to its target."""
 
     def bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        # Long documents play first, so that the one left open is short.
         rows = rows.sort_values(["size", "row_key", "nth"], ascending=False, kind="stable")
         state = [seed, level, int(rows["bucket"].iloc[0]), int(rows["row_key"].iloc[0]) & (2**63 - 1)]
         rng = np.random.default_rng(state)
         chances, open_at = play(rows["size"].to_numpy(np.float64), rows["chance"].to_numpy(), rng)
         if last and open_at >= 0:
-            chances[open_at] = float(rng.random() < chances[open_at])
+            chances[open_at] = float(chances[open_at] >= 0.5)
         return rows.assign(chance=chances)
 
     return rows.groupBy("source", "bucket").applyInPandas(bucket, rows.schema).checkpoint()

@@ -72,6 +72,28 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, mixing.mix(df.repartition(5)).collect()))
 
 
+def test_rounding_keeps_totals_and_expectations():
+    # Made-up sizes: one document is as long as a third of the others together.
+    sizes = np.array([3000.0, *range(1, 135)])
+    chances, rng, runs = np.full(135, 0.4), np.random.default_rng(1), 3000
+    taken = np.zeros(135)
+    for _ in range(runs):
+        out, open_at = mixing.play(sizes, chances, rng)
+        assert sizes @ out == pytest.approx(sizes @ chances)
+        assert sizes[open_at] <= 60 and ((out > 0) & (out < 1)).sum() <= 1
+        taken += out
+    assert np.abs(taken / runs - 0.4).max() < 0.05
+
+
+def test_a_long_document_does_not_spoil_the_target(spark):
+    # Made-up documents: one source has a very long document among short ones.
+    rows = [(i, "a" if i % 2 else "b", "word " * (1 + i % 90)) for i in range(1500)] + [(2000, "a", "word " * 9000)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    for source in "ab":
+        mine = [r for r in got if r.source == source]
+        assert sum(r.copies * r.size for r in mine) == pytest.approx(mine[0].target, rel=0.002)
+
+
 def test_held_out_quality(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = [r for r in quality.document_quality(spark, sf001).collect() if r.held_out and r.doc_id in labels]
