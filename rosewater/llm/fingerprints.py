@@ -48,9 +48,13 @@ def _shingle_hashes(words: Column) -> Column:
     return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
+def _low(hashes: Column) -> Column:
+    """The hashes in the part of all values that every sketch keeps."""
+    return F.filter(hashes, lambda h: h < -(2**63) + 2**64 // SCALE)
+
+
 def _kept(hashes: Column) -> Column:
-    limit = -(2**63) + 2**64 // SCALE
-    low = F.filter(hashes, lambda h: h < limit)
+    low = _low(hashes)
     lowest = F.array_compact(F.array(F.array_min(hashes)))
     return F.array_sort(F.array_distinct(_let(low, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(lowest))))
 
@@ -64,13 +68,19 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the shingles behind ``part`` that ``whole`` has too."""
-    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
+    """Estimated share of the shingles behind ``part`` that ``whole`` has too; 1 for a text
+    without words. NULL if ``part`` is so short that its sketch holds only the hash kept for
+    want of a low one: a longer text has dropped that hash, whether or not it has the words."""
+
+    def share(low: Column) -> Column:
+        return F.size(F.array_intersect(low, whole)) / F.nullif(F.size(low), F.lit(0))
+
+    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(_let(_low(part), share))
 
 
 def merge(a: Column, b: Column) -> Column:
     """The sketch of two documents taken together."""
-    return F.array_sort(F.array_union(a, b))
+    return _let(F.array_union(a, b), _kept)
 
 
 def _next_stretches(stretches: DataFrame) -> DataFrame:

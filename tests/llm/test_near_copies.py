@@ -81,6 +81,20 @@ def test_sketches(spark):
     assert abs(like - 0.5) < 0.1 and part > 0.98 and len(both) <= len(rows[1]) + 2
 
 
+def test_parts_of_a_text_are_contained(spark):
+    # Made-up text and short parts of it: most have no low hash, none may seem foreign.
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(words[i : i + n]), " ".join(words)) for i, n in enumerate([5, 6, 8, 12, 40] * 40)]
+    df = spark.createDataFrame(rows, "id long, part string, whole string")
+    part, whole = fingerprints.sketch(F.col("part")), fingerprints.sketch(F.col("whole"))
+    sketches = df.select("id", part.alias("part"), whole.alias("whole")).cache()
+    found = sketches.select("id", fingerprints.containment(F.col("part"), F.col("whole")).alias("c")).collect()
+    assert {r.c for r in found} == {None, 1.0}
+    assert all(r.c == 1.0 for r in found if r.id % 5 == 4)
+    same = F.count_if(fingerprints.merge(F.col("part"), F.col("whole")) == F.col("whole"))
+    assert sketches.agg(same).first()[0] == len(rows)
+
+
 def test_next_document(spark):
     ids = [5, 300, 301, 70_000, 2**40, None]
     docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
