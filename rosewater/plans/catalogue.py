@@ -53,7 +53,8 @@ def product_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catalogue_of_clean(products: DataFrame) -> DataFrame:
     from rosewater.operators.current import catalogue_rows
 
-    return catalogue_rows(products)
+    shown = ["product_id", "product_name", "brand_name", "primary_category", "loves_count", "price_usd"]
+    return catalogue_rows(products.select(*shown))
 
 
 def value_distribution(products: DataFrame) -> DataFrame:
@@ -512,7 +513,9 @@ def _catalogue_only(fn, *columns: str):
     return job
 
 
-value_distribution_job = _catalogue_only(value_distribution)
+value_distribution_job = _catalogue_only(
+    value_distribution, "primary_category", "secondary_category", "tertiary_category", "variation_type", "highlights"
+)
 numeric_histogram_job = _catalogue_only(numeric_histogram, "price_usd")
 brand_performance_job = _with_reviews(brand_performance)
 category_performance_job = _with_reviews(category_performance)
@@ -525,11 +528,13 @@ ingredient_frequency_job = _catalogue_only(ingredient_frequency, "ingredients")
 ingredient_rating_job = _with_reviews(ingredient_rating)
 highlight_tag_performance_job = _with_reviews(highlight_tag_performance)
 out_of_stock_demand_job = _with_reviews(out_of_stock_demand)
-discount_depth_job = _catalogue_only(discount_depth)
-variation_price_spread_job = _catalogue_only(variation_price_spread)
-product_rank_within_brand_job = _catalogue_only(product_rank_within_brand)
-price_per_ounce_job = _catalogue_only(price_per_ounce)
-approx_price_quantiles_job = _catalogue_only(approx_price_quantiles)
+discount_depth_job = _catalogue_only(discount_depth, "primary_category", "sale_price_usd")
+variation_price_spread_job = _catalogue_only(
+    variation_price_spread, "primary_category", "child_count", "child_max_price", "child_min_price"
+)
+product_rank_within_brand_job = _catalogue_only(product_rank_within_brand, "brand_id")
+price_per_ounce_job = _catalogue_only(price_per_ounce, "primary_category", "size")
+approx_price_quantiles_job = _catalogue_only(approx_price_quantiles, "primary_category")
 segment_category_preference_job = _with_reviews(segment_category_preference)
 
 
