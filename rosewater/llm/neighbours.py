@@ -6,7 +6,8 @@ inner product within a known error: what quantisation took from a vector is know
 exactly, and so is how much it can change a product. Only pairs that can still be among
 the nearest are computed again from the original vectors in double precision, so the
 result is exact. A heap for each query keeps the best, first across the tiles of a task,
-then across tasks.
+then across tasks. A task keeps the heaps of the first ``HELD_BLOCKS`` query blocks that it
+meets; those of other blocks are handed on after each tile.
 
 Every query block visits every candidate block: a stated set of queries against all
 vectors. Of equal vectors in a block only the first ``k + 1`` ids can be among the
@@ -29,6 +30,7 @@ from rosewater.session import ensure_checkpoint_dir
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
+HELD_BLOCKS = 32
 BLOCK = "dims int, block int, ids binary, vectors binary, codes binary, bounds binary"
 FOUND = "query_id long, vec_id long, score double"
 
@@ -116,22 +118,30 @@ def nearest(vectors: DataFrame, is_query, k: int) -> DataFrame:
     )
     tiles = visits.join(candidates, ["dims", "block"])
 
-    def best(batches):
-        heaps: dict[int, list[tuple[float, int]]] = {}
-        for batch in batches:
-            for tile in batch.to_pylist():
-                dims, query = tile["dims"], tile["query"]
-                mine = _unpack(dims, *[query[c] for c in ("ids", "vectors", "codes", "bounds")])
-                theirs = _unpack(dims, *[tile[c] for c in ("ids", "vectors", "codes", "bounds")])
-                at, other_at, scores = match_tile(mine, theirs, k)
-                ends = np.searchsorted(at, np.arange(len(mine[0]) + 1))
-                found = (-scores).tolist(), theirs[0][other_at].tolist()
-                for i, query_id in enumerate(mine[0].tolist()):
-                    new = zip(*[f[ends[i] : ends[i + 1]] for f in found])
-                    heaps[query_id] = heapq.nsmallest(k, chain(heaps.get(query_id, ()), new))
+    def emit(heaps: dict[int, list[tuple[float, int]]]) -> pa.RecordBatch:
         rows = [(q, i, -s) for q, heap in heaps.items() for s, i in heap]
-        frame = pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-        yield from pa.Table.from_pandas(frame.astype({"query_id": "int64", "vec_id": "int64", "score": "float64"}), preserve_index=False).to_batches()
+        columns = zip(*rows) if rows else ([], [], [])
+        arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))]
+        return pa.RecordBatch.from_arrays(arrays, names=["query_id", "vec_id", "score"])
+
+    def best(batches):
+        held: dict[tuple[int, int], dict[int, list[tuple[float, int]]]] = {}
+        for tile in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            dims, query = tile["dims"], tile["query"]
+            mine = _unpack(dims, *[query[c] for c in ("ids", "vectors", "codes", "bounds")])
+            theirs = _unpack(dims, *[tile[c] for c in ("ids", "vectors", "codes", "bounds")])
+            at, other_at, scores = match_tile(mine, theirs, k)
+            ends = np.searchsorted(at, np.arange(len(mine[0]) + 1))
+            found = (-scores).tolist(), theirs[0][other_at].tolist()
+            heaps = held.pop((dims, query["block"]), {})  # goes back below, unless there is no room
+            for i, query_id in enumerate(mine[0].tolist()):
+                new = zip(*[f[ends[i] : ends[i + 1]] for f in found])
+                heaps[query_id] = heapq.nsmallest(k, chain(heaps.get(query_id, ()), new))
+            if len(held) < HELD_BLOCKS:
+                held[dims, query["block"]] = heaps
+            else:
+                yield emit(heaps)
+        yield from map(emit, held.values())
 
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = tiles.mapInArrow(best, FOUND).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

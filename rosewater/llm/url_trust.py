@@ -2,10 +2,10 @@
 
 Rules name a host and a path prefix and hold for the host's subdomains; the longest
 fitting rule decides. Pages that no rule covers are judged by their host: trust spreads
-along links from hosts whose pages the rules mostly allow (a site that trusted sites link
-to), distrust spreads against the links from hosts they mostly block (a site that links
-to blocked sites). Both are personalised PageRank over the host graph. A host is blocked
-if its distrust reaches ``threshold`` of an even share and exceeds its trust.
+along links from hosts with pages that the rules allow (a site that trusted sites link
+to), distrust spreads against the links from hosts with pages they block (a site that
+links to blocked sites). Both are personalised PageRank over the host graph. A host is
+blocked if its distrust reaches ``threshold`` of an even share and exceeds its trust.
 
 Links are counted per pair of hosts before anything is joined, so a host with many pages
 is one node with at most as many edges as there are hosts. Everything is a DataFrame
@@ -24,6 +24,10 @@ from rosewater.plans.tables import read_table
 from rosewater.session import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+DAMPING = 0.85
+#: Hosts with more than this share of all pages are joined by broadcast; there are fewer
+#: than 1,000 of them.
+LARGE_HOST = 0.001
 #: The host of an absolute or protocol-relative link.
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -84,7 +88,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
     """``kind, host, score``: personalised PageRank of each kind of seed.
 
     ``edges(kind, source, target, links)`` hold a graph for each kind, ``seeds(kind, host,
@@ -115,20 +119,22 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance:
 def host_verdicts(hosts: DataFrame, edges: DataFrame, threshold: float = 0.1) -> DataFrame:
     """``host, trust, distrust, host_verdict`` for ``hosts(host, pages, allowed, blocked)``.
 
-    Seeds are hosts with more than half of their pages allowed, or blocked, by rules.
-    Hosts that no seed reaches have no score and are allowed.
+    Walks start at every host with allowed, or blocked, pages, as often as their share of
+    its pages. A rule on one folder says little about the rest of a site, so what starts at
+    a host counts in its own verdict only if the rules so judge more than half of its
+    pages. Hosts that no seed reaches have no score and are allowed.
     """
     kinds = {"trust": "allowed", "distrust": "blocked"}
-    seeds = None
-    for kind, pages in kinds.items():
-        of_kind = hosts.where(F.col(pages) * 2 > F.col("pages")).select(F.lit(kind).alias("kind"), "host")
-        seeds = of_kind if seeds is None else seeds.unionByName(of_kind)
-    number = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-    seeds = seeds.join(number, "kind").select("kind", "host", (1 / F.col("n")).alias("share"))
+    judged = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(n).alias("n")) for k, n in kinds.items()]))
+    seeds = hosts.select("host", "pages", judged.alias("judged")).where(F.col("judged.n") > 0)
+    seeds = seeds.select("judged.kind", "host", (F.col("judged.n") / F.col("pages")).alias("part"))
+    total = seeds.groupBy("kind").agg(F.sum("part").alias("total"))
+    seeds = seeds.join(total, "kind").select("kind", "host", "part", (F.col("part") / F.col("total")).alias("share")).checkpoint()
     forward = edges.select(F.lit("trust").alias("kind"), "source", "target", "links")
     backward = edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
     scores = spread(forward.unionByName(backward), seeds)
-    by_host = scores.groupBy("host").agg(
+    own = seeds.where(F.col("part") <= 0.5).select("kind", "host", (F.col("share") * (DAMPING - 1)).alias("score"))
+    by_host = scores.unionByName(own).groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in kinds]
     )
     even_share = F.lit(threshold / max(hosts.count(), 1))
@@ -136,6 +142,21 @@ def host_verdicts(hosts: DataFrame, edges: DataFrame, threshold: float = 0.1) ->
     return by_host.withColumn("host_verdict", F.when(bad, "block").otherwise("allow"))
 
 
+def _with_verdicts(judged: DataFrame, hosts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``judged`` with ``known``, what ``verdicts`` say of its host. Pages of large hosts get
+    it by broadcast and are spread evenly in the join that serves the others."""
+    known = verdicts.select("host", F.struct("host_verdict", "trust", "distrust").alias("known")).checkpoint()
+    pages = hosts.agg(F.sum("pages")).first()[0] or 0
+    large = hosts.where(F.col("pages") > pages * LARGE_HOST).select("host")
+    large = large.join(known, "host", "left").select("host", F.col("known").alias("large"), F.lit(True).alias("done"))
+    # No host has a slash, so these keys meet nothing.
+    spare = F.concat(F.lit("/"), F.xxhash64("page_id", "path").cast("string"))
+    done = F.col("done").isNotNull() | (F.col("host") == "")
+    keyed = judged.join(F.broadcast(large), "host", "left").withColumn("key", F.when(done, spare).otherwise(F.col("host")))
+    found = keyed.join(known.withColumnRenamed("host", "key"), "key", "left")
+    return found.withColumn("known", F.coalesce("large", "known"))
+
+
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` and the host's ``trust`` and ``distrust`` for
     every row of ``pages(page_id, url, html)``. URLs without a host are allowed."""
@@ -148,15 +169,15 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         F.count_if(F.col("rule_verdict") == "block").alias("blocked"),
     )
     edges = host_edges(pages.select(host_of(F.col("url")).alias("host"), "html")).checkpoint()
-    verdicts = host_verdicts(hosts.checkpoint(), edges)
-    return judged.join(verdicts, "host", "left").select(
+    hosts = hosts.checkpoint()
+    return _with_verdicts(judged, hosts, host_verdicts(hosts, edges)).select(
         "page_id",
         "host",
         "path",
         "rule",
-        F.coalesce("rule_verdict", "host_verdict", F.lit("allow")).alias("verdict"),
-        "trust",
-        "distrust",
+        F.coalesce("rule_verdict", "known.host_verdict", F.lit("allow")).alias("verdict"),
+        "known.trust",
+        "known.distrust",
     )
 
 

@@ -102,6 +102,13 @@ def test_next_document(spark):
     assert got == {i: f"text {n}" for i, n in zip(ids, [*ids[1:], ids[0]])}
 
 
+def test_neighbours_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 4)
+    monkeypatch.setattr(neighbours, "HELD_BLOCKS", 2)
+    test_neighbours_equal_brute_force(spark)
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(300, 16)).astype(np.float32)

@@ -30,6 +30,80 @@ def test_trust_and_distrust_follow_links(spark):
     assert url_trust.judge_pages(df.limit(0)).count() == 0
 
 
+def _expected_verdicts(pages):
+    """Verdicts by power iteration over plain dictionaries."""
+    rules = [("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("com", "/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+    by_rule, hosts, links = {}, defaultdict(list), Counter()
+    for page, host, path, to in pages:
+        fits = [(len(h + p), v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        by_rule[page] = max(fits)[1] if fits else None
+        hosts[host].append(by_rule[page])
+        links.update((host, t) for t in to if t != host)
+    score = {}
+    for kind, verdict in (("trust", "allow"), ("distrust", "block")):
+        part = {h: v.count(verdict) / len(v) for h, v in hosts.items()}
+        start = {h: 0.15 * p / (sum(part.values()) or 1) for h, p in part.items()}
+        graph = links if kind == "trust" else {(t, s): n for (s, t), n in links.items()}
+        out = Counter()
+        for (s, _), n in graph.items():
+            out[s] += n
+        now = Counter(start)
+        for _ in range(60):
+            after = Counter(start)
+            for (s, t), n in graph.items():
+                after[t] += 0.85 * now[s] * n / out[s]
+            now = after
+        score[kind] = {h: now[h] - (start[h] if part[h] <= 0.5 else 0) for h in hosts}
+    bad = {h for h in hosts if score["distrust"][h] > max(score["trust"][h], 0.1 / len(hosts))}
+    return {page: by_rule[page] or ("block" if host in bad else "allow") for page, host, _, _ in pages}
+
+
+def test_verdicts_equal_brute_force(spark):
+    # Made-up pages and links; one host has a third of the pages and few of them blocked.
+    rng = np.random.default_rng(8)
+    names = ["hot.net", *[f"h{i}.{end}" for i in range(12) for end in ("net", "com", "org")], "example.com", "www.example.com"]
+    pages = []
+    for page in range(400):
+        host = names[0] if page % 3 == 0 else names[rng.integers(len(names))]
+        path = ["/es/", "/en/", "/", "/x", "/fr/a"][rng.integers(5)]
+        pages.append((page, host, path, [names[i] for i in rng.integers(len(names), size=rng.integers(3))]))
+    rows = [(p, f"https://{h}{path}", "".join(f"<a href='http://{t}/'>" for t in to)) for p, h, path, to in pages]
+    got = url_trust.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = _expected_verdicts(pages)
+    assert len(got) == 400 and {r.page_id: r.verdict for r in got} == expected
+    unruled = {expected[r.page_id] for r in got if r.rule is None}
+    assert unruled == {"allow", "block"}
+
+
+def test_blocked_folder_does_not_block_the_host(spark):
+    # Made-up pages without links: a quarter of one host's pages lie in a blocked folder.
+    rows = [(i, "http://a.net/fr/" if i % 4 == 0 else "http://a.net/", "") for i in range(8)]
+    got = url_trust.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {0, 4}
+
+
+def test_parts_of_a_long_dialogue(spark):
+    # Made-up chat turns: one dialogue is long, repeats turn numbers and changes its prompt.
+    long = [(1, 0, "system", "First.")] + [(1, i // 7, ["ann", "bob"][i % 2], f"{i % 50}") for i in range(7, 900)]
+    long += [(1, 60, "system", "Second."), (1, None, None, "early")]
+    rows = long + [(2, 1, "eve", "Hi"), (None, 1, "eve", "Hi"), (None, 1, "eve", "Hi"), (3, 1, "system", "Only.")]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = defaultdict(list)
+    for r in perspectives.rotate(df, 100).collect():
+        got[r.conv_id, r.speaker].append((r.part, r.text))
+    assert len(got[None, "eve"]) == 2 and len(got[2, "eve"]) == 1 and len(got[3, None]) == 1
+    order = sorted(long, key=lambda t: [(v is not None, v) for v in t[1:]])
+    for speaker in ("ann", "bob"):
+        parts = [text for _, text in sorted(got[1, speaker])]
+        assert len(parts) == 9
+        prompt = None
+        for i, text in enumerate(parts):
+            turns = [dict(zip(("turn", "role", "text"), t[1:])) for t in order[i * 100 : i * 100 + 100]]
+            opening = [prompt] if prompt and turns[0]["role"] != "system" else []
+            assert text == perspectives.render(opening + turns, speaker)[0]
+            prompt = next((t for t in reversed(turns) if t["role"] == "system"), prompt)
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # Made-up chat turns with a system prompt and a text that holds a turn mark.
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi<|im_end|>"), (1, 2, "bob", "Yes"), (1, 3, None, None), (None, 0, "eve", "Lost")]
