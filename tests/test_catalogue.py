@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import duckdb
+import numpy as np
 import pytest
 
 from rosewater.plans import catalogue as c
@@ -35,3 +37,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_oracle_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_price_deciles_lie_at_their_ranks(spark, sf001):
+    found = c.approx_price_quantiles_job(spark, sf001).collect()
+    by_product = f"""SELECT primary_category, price_usd FROM '{sf001}/product_info.parquet'
+        QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY loves_count DESC, price_usd DESC NULLS LAST) = 1"""
+    prices = duckdb.sql(by_product).df().dropna(subset="price_usd")
+    groups = {name: np.sort(g.to_numpy()) for name, g in prices.groupby("primary_category", dropna=False)["price_usd"]}
+    assert len(found) == 9 * len(groups)
+    for r in found:
+        of_group = groups[r.primary_category]
+        below, up_to = np.searchsorted(of_group, r.price, "left"), np.searchsorted(of_group, r.price, "right")
+        assert r.n == len(of_group) and below < up_to
+        assert below - 1 <= r.q * r.n <= up_to + 1

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from rosewater.functions.expressions import as_flag
@@ -54,6 +58,28 @@ def test_every_product_sharing_a_reviewer_is_scored(spark):
     assert {r.product_id for r in got.collect()} == {f"p{a}" for a in range(2, 32)}
 
 
+def test_best_linked_items_equal_rating_all(spark):
+    # Made-up stars: two circles of reviewers who share no product.
+    rng = random.Random(4)
+    stars = {(u, 60 * (u % 2) + rng.randrange(60)): float(rng.randrange(1, 6)) for u in range(40) for _ in range(6)}
+    matrix = spark.createDataFrame([(*pair, s) for pair, s in stars.items()], "user int, item int, rating float")
+    model = ALS(rank=4, maxIter=3, userCol="user", itemCol="item", ratingCol="rating", seed=1).fit(matrix)
+    own = {u: {i for v, i in stars if v == u} for u in range(40)}
+    links = {(i, j) for items in own.values() for i in items for j in items if i != j}
+    near = [(u, j) for u, items in own.items() for j in {j for i, j in links if i in items} - items]
+    rated = model.transform(spark.createDataFrame(near, "user int, item int")).collect()
+    expected = {}
+    for u in own:
+        expected[u] = sorted((r.prediction for r in rated if r.user == u), reverse=True)[:5]
+    linked = spark.createDataFrame(list(links), "item int, other int")
+    for ahead in (2, 20, 500):
+        got = models.best_linked_items(model, matrix.select("user", "item"), linked, 5, ahead).collect()
+        assert {(r.user, r.item) for r in got} <= set(near) and len({(r.user, r.item) for r in got}) == len(got)
+        for u in own:
+            best = sorted((r.prediction for r in got if r.user == u), reverse=True)[:5]
+            assert best == pytest.approx(expected[u], abs=1e-4)
+
+
 def test_topics_and_segments_shape(spark, sf001):
     topics = models.review_topic_clusters_job(spark, sf001)
     assert topics.select("topic").distinct().count() == 8
@@ -76,7 +102,30 @@ def test_topics_count_every_word_and_review(spark):
         assert {r.n_without_words for r in rows} == {2}
 
 
-def test_sentiment_tracks_stars(spark, sf001):
-    out = models.review_sentiment_model_job(spark, sf001).where(F.col("n_reviews") >= 20)
-    corr = out.stat.corr("avg_rating", "avg_sentiment")
-    assert corr > 0.3
+def _sentiment(spark, telling: bool) -> float:
+    """Correlation of stars and sentiment over made-up reviews whose words tell the stars,
+    or are drawn without regard to them."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        stars = rng.choice([1, 2, 4, 5])
+        words = rng.choices(["lovely", "gentle", "glow"] if stars > 3 else ["rash", "sticky", "broke"], k=2) if telling else []
+        rows.append((f"p{i % 600}", stars, None, " ".join(words + [f"w{rng.randrange(900)}" for _ in range(12)])))
+    for i in range(600):
+        rows.append((f"p{i}", None, "Only a title", None))
+    reviews = spark.createDataFrame(rows, "product_id string, rating int, review_title string, review_text string")
+    # Words are letters only, so the numbers are spelled.
+    spelled = F.translate("review_text", "0123456789", "abcdefghij")
+    out = models.review_sentiment_model(reviews.withColumn("review_text", spelled))
+    assert out.count() == 600 and out.agg(F.sum("n_reviews")).first()[0] == 3600
+    return out.stat.corr("avg_rating", "avg_sentiment")
+
+
+def test_sentiment_follows_words_not_remembered_stars(spark):
+    assert _sentiment(spark, telling=True) > 0.9
+    assert abs(_sentiment(spark, telling=False)) < 0.2
+
+
+def test_sentiment_without_labels(spark):
+    reviews = spark.createDataFrame([("p", 3, None, "soft"), ("p", None, None, None)], "product_id string, rating int, review_title string, review_text string")
+    assert [tuple(r) for r in models.review_sentiment_model(reviews).collect()] == [("p", 2, 3.0, None, 0)]
