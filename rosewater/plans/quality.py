@@ -278,17 +278,26 @@ CATALOGUE_RULES = [
 ]
 
 
-def _rule_counts(flagged: DataFrame, rules: list[str]) -> DataFrame:
-    counts = flagged.agg(*[F.count_if(F.col(f"rule_{r}")).alias(r) for r in rules])
+def _rule_counts(rows: DataFrame, rules: list[str]) -> DataFrame:
+    """How many rows have each rule in their array ``rules``."""
+    counts = rows.agg(*[F.count_if(F.array_contains("rules", r)).alias(r) for r in rules])
     return counts.select(
         F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("n_rows")) for r in rules]))
     )
 
 
-def _broken(rules: list[str]) -> F.Column:
-    return F.filter(
-        F.array(*[F.when(F.col(f"rule_{r}"), F.lit(r)) for r in rules]), lambda x: x.isNotNull()
-    )
+def _with_broken(flagged: DataFrame, columns: list[str], rules: list[str]) -> DataFrame:
+    """``columns`` and the names of the ``rules`` that a row breaks."""
+    names = F.array(*[F.when(F.col(f"rule_{r}"), F.lit(r)) for r in rules])
+    return flagged.select(*columns, F.array_compact(names).alias("rules"))
+
+
+def _sort_out(rows: DataFrame, unfit: list[str], out_dir: str) -> DataFrame:
+    """Writes rows that break an ``unfit`` rule to ``<out_dir>/outcome=quarantine`` and the
+    others to ``<out_dir>/outcome=valid``, in one pass, and returns them as written."""
+    is_unfit = F.arrays_overlap("rules", F.array(*[F.lit(r) for r in unfit]))
+    write_parquet(rows.withColumn("outcome", F.when(is_unfit, "quarantine").otherwise("valid")), out_dir, by=["outcome"])
+    return rows.sparkSession.read.schema(rows.schema).parquet(out_dir)
 
 
 def flag_catalogue_rules(products: DataFrame) -> DataFrame:
@@ -317,18 +326,12 @@ def flag_catalogue_rules(products: DataFrame) -> DataFrame:
 
 def catalogue_validation(products: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Counts of catalogue rows breaking each rule; with ``out_dir``, rows breaking any
-    rule but ``duplicate_id`` go to ``<out_dir>/quarantine`` with the rules broken and
-    the rest to ``<out_dir>/valid``."""
-    flagged = flag_catalogue_rules(products)
+    rule but ``duplicate_id`` go to ``<out_dir>/outcome=quarantine`` and the rest to
+    ``<out_dir>/outcome=valid``, all with the ``rules`` they break."""
+    rows = _with_broken(flag_catalogue_rules(products), products.columns, CATALOGUE_RULES)
     if out_dir:
-        flagged = flagged.checkpoint()
-        hard = [r for r in CATALOGUE_RULES if r != "duplicate_id"]
-        broken = flagged.withColumn("rules", _broken(hard))
-        write_parquet(
-            broken.where(F.size("rules") > 0).select(*products.columns, "rules"), f"{out_dir}/quarantine"
-        )
-        write_parquet(broken.where(F.size("rules") == 0).select(*products.columns), f"{out_dir}/valid")
-    return _rule_counts(flagged, CATALOGUE_RULES)
+        rows = _sort_out(rows, [r for r in CATALOGUE_RULES if r != "duplicate_id"], out_dir)
+    return _rule_counts(rows, CATALOGUE_RULES)
 
 
 REVIEW_RULES = [
@@ -365,27 +368,22 @@ def flag_review_rules(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 def review_validation(reviews: DataFrame, products: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Counts of current review rows breaking each rule; with ``out_dir``, rows with a
-    bad rating, bad date or unknown product go to ``<out_dir>/quarantine`` with the
-    rules broken and the rest to ``<out_dir>/valid``.
+    bad rating, bad date or unknown product go to ``<out_dir>/outcome=quarantine`` and the
+    rest to ``<out_dir>/outcome=valid``, all with the ``rules`` they break.
 
     Copies inside a landing share ``(source_file, landed_at, review_id)``, so the
     exact repeats (all but one of each group of copies) are counted as rows minus
     distinct keys, a narrow aggregate that never moves whole rows; the other rules
     are row-level flags.
     """
-    flagged = flag_review_rules(reviews, products)
-    if out_dir:
-        flagged = flagged.checkpoint()
-        broken = flagged.withColumn("rules", _broken(["bad_rating", "bad_date", "unknown_product"]))
-        write_parquet(
-            broken.where(F.size("rules") > 0).select(*reviews.columns, "rules"), f"{out_dir}/quarantine"
-        )
-        write_parquet(broken.where(F.size("rules") == 0).select(*reviews.columns), f"{out_dir}/valid")
     row_rules = [r for r in REVIEW_RULES if r != "exact_repeat"]
+    rows = _with_broken(flag_review_rules(reviews, products), reviews.columns, row_rules)
+    if out_dir:
+        rows = _sort_out(rows, ["bad_rating", "bad_date", "unknown_product"], out_dir)
     repeats = reviews.agg(
         (F.count(F.lit(1)) - F.count_distinct("source_file", "landed_at", "review_id")).alias("n_rows")
     ).select(F.lit("exact_repeat").alias("rule"), "n_rows")
-    return _rule_counts(flagged, row_rules).unionByName(repeats)
+    return _rule_counts(rows, row_rules).unionByName(repeats)
 
 
 # Jobs over a data folder of raw tables.
@@ -471,17 +469,11 @@ def current_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates all catalogue rows, writing quarantined and valid rows apart."""
-    from rosewater.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     return catalogue_validation(raw_products(spark, data_dir), fresh_dir(spark, "catalogue-validation"))
 
 
 def review_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates current review rows, writing quarantined and valid rows apart."""
-    from rosewater.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     return review_validation(
         current_reviews(raw_reviews(spark, data_dir)),
         raw_products(spark, data_dir),

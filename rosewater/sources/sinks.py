@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(
-    df: DataFrame, path: str, *, files: int | None = None, compression: str = "snappy"
+    df: DataFrame, path: str, *, files: int | None = None, compression: str = "snappy", by: list[str] | None = None
 ) -> None:
-    """Replaces the folder ``path`` with ``df`` as Parquet.
+    """Replaces the folder ``path`` with ``df`` as Parquet, in sub-folders for each value of
+    the columns ``by``.
 
     A plain folder overwrite is not atomic: readers that list the folder while the
     job runs may see it partly written.
     """
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").option("compression", compression).parquet(path)
+    out.write.mode("overwrite").option("compression", compression).parquet(path, partitionBy=by)
 
 
 def replace_table(

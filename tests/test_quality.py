@@ -31,3 +31,29 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_oracle_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_validation_sorts_every_row_out(spark, sf001):
+    from rosewater.plans.tables import raw_products, reviews_now
+    from rosewater.session import fresh_dir
+
+    products, reviews = raw_products(spark, sf001), reviews_now(spark, sf001)
+    for validate, rows, unfit in (
+        (lambda out: j.catalogue_validation(products, out), products, set(j.CATALOGUE_RULES) - {"duplicate_id"}),
+        (lambda out: j.review_validation(reviews, products, out), reviews, {"bad_rating", "bad_date", "unknown_product"}),
+    ):
+        out = fresh_dir(spark, "validation")
+        counts = {r.rule: r.n_rows for r in validate(out).collect()}
+        written = spark.read.parquet(out)
+        assert written.drop("rules", "outcome").exceptAll(rows).isEmpty() and written.count() == rows.count()
+        combinations = written.groupBy("outcome", "rules").count().collect()
+        assert all((r.outcome == "quarantine") == bool(unfit & set(r.rules)) for r in combinations)
+        assert all(sum(r["count"] for r in combinations if rule in r.rules) == counts[rule] for rule in unfit)
+
+
+def test_validation_of_empty_tables(spark, sf001):
+    from rosewater.plans.tables import raw_products
+    from rosewater.session import fresh_dir
+
+    none = raw_products(spark, sf001).limit(0)
+    assert {r.n_rows for r in j.catalogue_validation(none, fresh_dir(spark, "validation")).collect()} == {0}
