@@ -12,7 +12,7 @@ from rosewater.operators.profiling import missing_counts, row_count
 from rosewater.plans.tables import raw_products, raw_reviews
 from rosewater.session import fresh_dir
 from rosewater.sources.files import read_parquet
-from rosewater.sources.sinks import replace_table, write_parquet
+from rosewater.sources.sinks import compact_parquet, replace_table, write_parquet
 
 
 def row_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +38,12 @@ def clean_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_single_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the clean reviews compacted to one Parquet file and reports the rows
-    and data files read back."""
+    """Writes the clean reviews, compacts them to a single Parquet file, or to as many of
+    256 MB as a large table takes, and reports the rows and data files read back."""
     out = fresh_dir(spark, "single-file")
-    write_parquet(clean_reviews_job(spark, data_dir), out, files=1)
-    back = read_parquet(spark, out)
+    write_parquet(clean_reviews_job(spark, data_dir), f"{out}/parts")
+    compact_parquet(spark, f"{out}/parts", f"{out}/compact")
+    back = read_parquet(spark, f"{out}/compact")
     return back.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.col("_metadata.file_name")).alias("n_files"),

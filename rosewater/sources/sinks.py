@@ -8,6 +8,9 @@ parallel instead of funnelling the whole job into ``n`` tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosewater.sources.files import list_files, read_parquet
 
 
 def write_parquet(
@@ -23,6 +26,14 @@ def write_parquet(
     out.write.mode("overwrite").option("compression", compression).parquet(path, partitionBy=by)
 
 
+def compact_parquet(spark: SparkSession, source: str, path: str, file_bytes: int = 256 << 20) -> None:
+    """Writes the Parquet folder ``source`` to the folder ``path`` in files of about
+    ``file_bytes``: a single one for a small table, and no task with more than that for a
+    large one."""
+    size = list_files(spark, source, "*.parquet").agg(F.sum("length")).first()[0] or 0
+    write_parquet(read_parquet(spark, source), path, files=max(1, -(-size // file_bytes)))
+
+
 def replace_table(
     spark: SparkSession, df: DataFrame, name: str, location: str, database: str | None = None
 ) -> str:

@@ -33,3 +33,17 @@ def test_table_reload_from_a_new_catalog_entry(spark, sf001):
     spark.sql("DROP TABLE product_again")
     name = replace_table(spark, clean, "product_again", location)
     assert spark.table(name).count() == clean.count()
+
+
+def test_large_tables_are_compacted_to_several_files(spark):
+    from rosewater.session import fresh_dir
+    from rosewater.sources.files import list_files, read_parquet
+    from rosewater.sources.sinks import compact_parquet, write_parquet
+
+    root = fresh_dir(spark, "compact")
+    write_parquet(spark.range(200_000).repartition(40), f"{root}/parts")
+    size = sum(r.length for r in list_files(spark, f"{root}/parts", "*.parquet").collect())
+    for parts in (1, 3):
+        compact_parquet(spark, f"{root}/parts", f"{root}/{parts}", file_bytes=-(-size // parts))
+        assert list_files(spark, f"{root}/{parts}", "*.parquet").count() == parts
+        assert read_parquet(spark, f"{root}/{parts}").distinct().count() == 200_000
