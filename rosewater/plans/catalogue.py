@@ -492,9 +492,13 @@ def top_products_per_skin_type(
 # Jobs over a data folder of raw tables.
 
 
-def _with_reviews(fn):
+def _with_reviews(fn, *columns: str):
+    """A job over the catalogue and the current reviews. ``columns`` name what it reads of the
+    catalogue: rows of one product are reduced to one as a whole, so Spark cannot tell by
+    itself."""
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(catalogue(spark, data_dir), reviews_now(spark, data_dir))
+        return fn(catalogue(spark, data_dir, *columns), reviews_now(spark, data_dir))
 
     job.__doc__ = fn.__doc__
     job.__name__ = f"{fn.__name__}_job"
@@ -502,8 +506,7 @@ def _with_reviews(fn):
 
 
 def _catalogue_only(fn, *columns: str):
-    """A job over the catalogue. ``columns`` name what it reads, if that is little: rows of
-    one product are reduced to one as a whole, so Spark cannot tell by itself."""
+    """A job over the catalogue, of which it reads ``columns``."""
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(catalogue(spark, data_dir, *columns))
@@ -517,17 +520,17 @@ value_distribution_job = _catalogue_only(
     value_distribution, "primary_category", "secondary_category", "tertiary_category", "variation_type", "highlights"
 )
 numeric_histogram_job = _catalogue_only(numeric_histogram, "price_usd")
-brand_performance_job = _with_reviews(brand_performance)
-category_performance_job = _with_reviews(category_performance)
-monthly_review_trend_job = _with_reviews(monthly_review_trend)
-top_products_per_category_job = _with_reviews(top_products_per_category)
-price_band_satisfaction_job = _with_reviews(price_band_satisfaction)
-catalogue_rating_drift_job = _with_reviews(catalogue_rating_drift)
-flag_performance_job = _with_reviews(flag_performance)
+brand_performance_job = _with_reviews(brand_performance, "brand_id", "brand_name")
+category_performance_job = _with_reviews(category_performance, "primary_category", "secondary_category")
+monthly_review_trend_job = _with_reviews(monthly_review_trend, "primary_category")
+top_products_per_category_job = _with_reviews(top_products_per_category, "primary_category")
+price_band_satisfaction_job = _with_reviews(price_band_satisfaction, "price_usd")
+catalogue_rating_drift_job = _with_reviews(catalogue_rating_drift, "rating", "reviews")
+flag_performance_job = _with_reviews(flag_performance, *PRODUCT_FLAGS)
 ingredient_frequency_job = _catalogue_only(ingredient_frequency, "ingredients")
-ingredient_rating_job = _with_reviews(ingredient_rating)
-highlight_tag_performance_job = _with_reviews(highlight_tag_performance)
-out_of_stock_demand_job = _with_reviews(out_of_stock_demand)
+ingredient_rating_job = _with_reviews(ingredient_rating, "ingredients")
+highlight_tag_performance_job = _with_reviews(highlight_tag_performance, "highlights")
+out_of_stock_demand_job = _with_reviews(out_of_stock_demand, "brand_name", "is_out_of_stock")
 discount_depth_job = _catalogue_only(discount_depth, "primary_category", "sale_price_usd")
 variation_price_spread_job = _catalogue_only(
     variation_price_spread, "primary_category", "child_count", "child_max_price", "child_min_price"
@@ -535,7 +538,7 @@ variation_price_spread_job = _catalogue_only(
 product_rank_within_brand_job = _catalogue_only(product_rank_within_brand, "brand_id")
 price_per_ounce_job = _catalogue_only(price_per_ounce, "primary_category", "size")
 approx_price_quantiles_job = _catalogue_only(approx_price_quantiles, "primary_category")
-segment_category_preference_job = _with_reviews(segment_category_preference)
+segment_category_preference_job = _with_reviews(segment_category_preference, "primary_category")
 
 
 def top_products_per_skin_type_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,10 @@ def test_price_deciles_lie_at_their_ranks(spark, sf001):
         below, up_to = np.searchsorted(of_group, r.price, "left"), np.searchsorted(of_group, r.price, "right")
         assert r.n == len(of_group) and below < up_to
         assert below - 1 <= r.q * r.n <= up_to + 1
+
+
+@pytest.mark.parametrize("job", [c.brand_performance_job, c.ingredient_rating_job, c.catalogue_rating_drift_job, c.price_band_satisfaction_job])
+def test_jobs_read_few_catalogue_columns(spark, sf001, job, capsys):
+    job(spark, sf001).explain("formatted")
+    schemas = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema") and "loves_count" in line]
+    assert schemas and all(line.count(":") <= 7 for line in schemas)
