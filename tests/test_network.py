@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections import defaultdict
+from contextlib import redirect_stdout
 
 import numpy as np
 import pytest
 
 from rosewater.operators.graph import connected_components
+from rosewater.operators.similarity import pairs_sharing
 from rosewater.plans import network
 from rosewater.plans.tables import reviews_now
 
@@ -166,3 +169,17 @@ def test_unfinished_loop_is_an_error(spark):
     products = edges.select("product_id").distinct()
     with pytest.raises(RuntimeError):
         connected_components(edges, products, max_rounds=1)
+
+
+def test_pairs_are_formed_without_sending_all_members_to_every_task(spark):
+    rows = [(g, k) for g in range(30) for k in range(g % 4 + 1)]
+    members = spark.createDataFrame(rows, "g long, k long")
+    pairs = pairs_sharing(members, ["g"], "k", block=2)
+    expected = sorted((a, b) for g in range(30) for b in range(g % 4 + 1) for a in range(b))
+    assert sorted(tuple(r) for r in pairs.collect()) == expected
+    # A limit makes Spark expect a table small enough to broadcast.
+    pairs = pairs_sharing(members.limit(1000), ["g"], "k")
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        pairs.explain()
+    assert "BroadcastExchange" not in plan.getvalue()
