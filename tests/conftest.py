@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,3 +52,22 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture
+def tasks_of(spark):
+    """Runs a function and returns the numbers of tasks of the stages that it started."""
+
+    def run(work) -> list[int]:
+        group, sc = uuid.uuid4().hex, spark.sparkContext
+        sc.setJobGroup(group, "counted")
+        try:
+            work()
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+        seen = sc.statusTracker()
+        jobs = [seen.getJobInfo(j) for j in seen.getJobIdsForGroup(group)]
+        stages = [seen.getStageInfo(s) for job in jobs if job for s in job.stageIds]
+        return [stage.numTasks for stage in stages if stage]
+
+    return run
