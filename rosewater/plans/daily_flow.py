@@ -41,9 +41,9 @@ def archive_to_warehouse(spark: SparkSession, download_dir: str, storage_dir: st
 
     run = f"{storage_dir.rstrip('/')}/{new_name('run')}"
     landed = land_members(spark, members, f"{run}/raw")
-    files = {table: [at for name, at in landed.items() if name.startswith(prefix)] for table, (prefix, _, _) in TABLES.items()}
-    for table, (_, schema, clean) in TABLES.items():
-        rows = read_csv(spark, files[table], schema, multiline=True)
+    n_files = {table: sum(name.startswith(prefix) for name in landed) for table, (prefix, _, _) in TABLES.items()}
+    for table, (prefix, schema, clean) in TABLES.items():
+        rows = read_csv(spark, f"{run}/raw", schema, multiline=True, path_glob_filter=f"{prefix}*.csv")
         # A large file is parsed by one task, then its rows are spread.
         write_parquet(clean(rows).hint("rebalance"), f"{run}/{table}")
     point_tables(spark, {table: f"{run}/{table}" for table in TABLES}, database)
@@ -54,7 +54,7 @@ def archive_to_warehouse(spark: SparkSession, download_dir: str, storage_dir: st
         reports.append(
             rows.select(
                 F.lit(table).alias("table_name"),
-                F.lit(len(files[table])).cast("long").alias("n_files"),
+                F.lit(n_files[table]).cast("long").alias("n_files"),
                 F.lit(len(rows.columns)).alias("n_columns"),
                 F.nullif("product_id", F.lit("")).alias("product_id"),
             )

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from rosewater import daily
 from rosewater.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
-from rosewater.sources.archives import read_zipped_csv
+from rosewater.sources.archives import land_members, list_members, read_zipped_csv
 
 SCHEMA = StructType([StructField("n", IntegerType()), StructField("word", StringType())])
 
@@ -67,3 +67,13 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
     # The files landed as they came, in a folder for each run.
     landed = sorted(p.read_bytes() for p in (tmp_path / "storage").glob("run-*/raw/reviews_1.csv"))
     assert landed == [zipfile.ZipFile(tmp_path / "first/reviews.zip").read("export/reviews_1.csv")] * 3
+
+
+def test_small_members_land_together(spark, tmp_path, tasks_of):
+    with zipfile.ZipFile(tmp_path / "many.zip", "w") as z:
+        for i in range(60):
+            z.writestr(f"export/reviews_{i}.csv", f"n\n{i}\n")
+    members = list_members(str(tmp_path / "many.zip"), "*.csv")
+    assert tasks_of(lambda: land_members(spark, members, str(tmp_path / "raw"), task_bytes=100)) == [3]
+    landed = {p.name: p.read_text() for p in (tmp_path / "raw").glob("*.csv")}
+    assert landed == {f"reviews_{i}.csv": f"n\n{i}\n" for i in range(60)}
