@@ -10,7 +10,7 @@ from rosewater.plans import landing_sql as q
 from rosewater.plans.tables import raw_reviews
 from rosewater.schemas import LANDED_REVIEW_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA, clean_review_schema
 from rosewater.session import fresh_dir
-from rosewater.sources.landing import applied_landings, land_download, land_raw, read_zone
+from rosewater.sources.landing import applied_landings, land_download, land_downloads, land_raw, read_zone
 from tests.oracle import assert_same
 
 CASES = [
@@ -109,3 +109,17 @@ def test_a_file_without_rows_ends_its_old_rows(spark, tmp_path):
         landed = j.csv_folder_landing(spark, folders[:n], zone, table)
         clean = read_zone(spark, table, clean_review_schema(with_landing=True))
         assert [sorted(r.rating for r in rows.collect()) for rows in (landed, clean)] == [scores, scores]
+
+
+def test_a_folder_costs_the_same_however_many_landed_before(spark, tmp_path, tasks_of):
+    folders = []
+    for day in range(1, 7):
+        folder = tmp_path / f"2023-03-{day:02}T00-00-00.000000Z"
+        folder.mkdir()
+        (folder / f"reviews_{day}.csv").write_text(",".join(REVIEW_COLUMNS) + f"\n{day}" + "," * 18 + "\n")
+        folders.append(str(folder))
+    zone = str(tmp_path / "zone")
+    # One stage reads the manifest, whatever the number of folders.
+    assert len(tasks_of(lambda: land_downloads(spark, folders, REVIEW_SCHEMA, zone))) <= 1 + 5 * len(folders)
+    assert land_downloads(spark, folders, REVIEW_SCHEMA, zone) == 0
+    assert sorted(r.review_id for r in read_zone(spark, zone, LANDED_REVIEW_SCHEMA).collect()) == list(range(1, 7))
