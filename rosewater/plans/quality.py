@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from rosewater.functions.expressions import (
     as_flag,
@@ -23,7 +24,7 @@ from rosewater.operators.current import catalogue_rows, current_reviews, latest_
 from rosewater.operators.profiling import null_profile as profile_table
 from rosewater.operators.profiling import preview
 from rosewater.plans.tables import raw_products, raw_reviews, reviews_now
-from rosewater.schemas import CLEAN_PRODUCT_COLUMNS, PRODUCT_FLAGS, REVIEW_COLUMNS
+from rosewater.schemas import CLEAN_PRODUCT_COLUMNS, PRODUCT_FLAGS, REVIEW_SCHEMA
 from rosewater.session import fresh_dir
 from rosewater.sources.files import read_parquet
 from rosewater.sources.sinks import write_parquet
@@ -75,7 +76,8 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     Copies inside a landing share ``(source_file, landed_at, review_id)``, so repeats
     are counted from that narrow key instead of by shuffling whole rows. Changed rows
     compare the latest landing with the earlier ones of files that landed more than
-    once, by an anti-join on the file, the review id and every review column.
+    once, by an anti-join on the file, the review id and a digest of every review column,
+    so texts stay where they are.
     """
     per_file = reviews.groupBy("source_file").agg(
         F.count_distinct("landed_at").alias("n_landings"),
@@ -84,14 +86,16 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     )
     relanded = per_file.where(F.col("n_landings") > 1).select("source_file")
     latest = latest_landings(reviews).join(relanded, "source_file", "left_semi")
-    multi = reviews.join(relanded, "source_file", "left_semi")
+    # Adding zero makes a negative zero equal to zero, as it is for Spark.
+    values = [F.col(f.name) + F.lit(0).cast("float") if f.dataType == FloatType() else F.col(f.name) for f in REVIEW_SCHEMA.fields]
+    content = F.struct(*[v.alias(f"c{i}") for i, v in enumerate(values)])
+    digest = F.unhex(F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256)).alias("digest")
+    multi = reviews.select("source_file", "landed_at", digest).join(relanded, "source_file", "left_semi")
     last = multi.join(latest, ["source_file", "landed_at"], "left_semi").alias("l")
     earlier = multi.join(latest, ["source_file", "landed_at"], "left_anti").alias("e")
-    same = F.col("l.source_file") == F.col("e.source_file")
-    for c in REVIEW_COLUMNS:
-        same = same & F.col(f"l.{c}").eqNullSafe(F.col(f"e.{c}"))
+    keys = ["source_file", "digest"]
     changed = (
-        last.join(earlier, same, "left_anti")
+        last.join(earlier, keys, "left_anti")
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("n_changed"))
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from rosewater.plans import quality as j
 from rosewater.plans import quality_sql as q
+from rosewater.schemas import LANDED_REVIEW_SCHEMA
 from tests.oracle import assert_same
 
 CASES = [
@@ -57,3 +60,16 @@ def test_validation_of_empty_tables(spark, sf001):
 
     none = raw_products(spark, sf001).limit(0)
     assert {r.n_rows for r in j.catalogue_validation(none, fresh_dir(spark, "validation")).collect()} == {0}
+
+
+def test_changed_rows_are_found_without_shuffling_texts(spark):
+    # Made-up reviews: one landed again as it was but for the sign of a zero, one with another text.
+    fields = {f.name: None for f in LANDED_REVIEW_SCHEMA.fields} | {"product_id": "P", "source_file": "a.csv"}
+    rows = []
+    for day, zero, text in ((1, 0.0, "old"), (2, -0.0, "new")):
+        for i, words in ((1, "same"), (2, text)):
+            rows.append(fields | {"review_id": i, "price_usd": zero, "review_text": words, "landed_at": datetime(2023, 1, day)})
+    found = j.duplicate_reviews(spark.createDataFrame(rows, LANDED_REVIEW_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("a.csv", 2, 4, 0, 1)]
+    exchanges = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftAnti" in line]
+    assert exchanges and not any("review_text" in line for line in exchanges)
