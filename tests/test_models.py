@@ -80,6 +80,21 @@ def test_best_linked_items_equal_rating_all(spark):
             assert best == pytest.approx(expected[u], abs=1e-4)
 
 
+def test_users_of_a_popular_item_are_rated_by_many_tasks(spark):
+    # Made-up stars: every user has item 0, which is linked to all others.
+    stars = [(u, i, float(1 + (u * i) % 5)) for u in range(60) for i in {0, 1 + u % 30, 1 + (7 * u) % 30}]
+    matrix = spark.createDataFrame(stars, "user int, item int, rating float")
+    model = ALS(rank=3, maxIter=2, userCol="user", itemCol="item", ratingCol="rating", seed=1).fit(matrix)
+    own = matrix.select("user", "item")
+    linked = spark.createDataFrame([p for i in range(1, 31) for p in ((0, i), (i, 0))], "item int, other int")
+    results = []
+    for rows in (20, 100_000):
+        got = models.best_linked_items(model, own, linked, 3, 7, task_rows=rows).collect()
+        results.append({(r.user, r.item): round(r.prediction, 4) for r in got})
+    assert results[0] == results[1] and {u for u, _ in results[0]} == set(range(60))
+    assert not set(results[0]) & {(u, i) for u, i, _ in stars}
+
+
 def test_topics_and_segments_shape(spark, sf001):
     topics = models.review_topic_clusters_job(spark, sf001)
     assert topics.select("topic").distinct().count() == 8
