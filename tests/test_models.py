@@ -10,6 +10,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from rosewater.functions.expressions import as_flag
+from rosewater.operators.topics import fit_topics, main_topics
 from rosewater.plans import models
 from rosewater.plans.tables import catalogue, reviews_now
 
@@ -144,3 +145,13 @@ def test_sentiment_follows_words_not_remembered_stars(spark):
 def test_sentiment_without_labels(spark):
     reviews = spark.createDataFrame([("p", 3, None, "soft"), ("p", None, None, None)], "product_id string, rating int, review_title string, review_text string")
     assert [tuple(r) for r in models.review_sentiment_model(reviews).collect()] == [("p", 2, 3.0, None, 0)]
+
+
+def test_topics_part_texts_of_different_words(spark):
+    # Made-up texts: each has words of one of two kinds only.
+    rows = [([4 * (i % 2) + j for j in {i % 4, (i // 3) % 4, 3}], None) for i in range(300)]
+    texts = spark.createDataFrame([(t, [1.0] * len(t)) for t, _ in rows], "terms array<int>, counts array<double>")
+    of_term, weights = fit_topics(texts, 10, 2, seed=3)
+    assert of_term.sum(axis=0) == pytest.approx([1, 1]) and not of_term[8:].any()
+    assert {of_term[:4, t].sum().round(1) for t in (0, 1)} == {0.0, 1.0}
+    assert {(r.topic, r.n) for r in main_topics(texts, weights).collect()} == {(0, 150), (1, 150)}
