@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from rosewater.operators.graph import connected_components
-from rosewater.operators.similarity import pairs_sharing
+from rosewater.operators.similarity import nearest_sets, pairs_sharing
 from rosewater.plans import network
 from rosewater.plans.tables import reviews_now
 
@@ -183,3 +183,11 @@ def test_pairs_are_formed_without_sending_all_members_to_every_task(spark):
     with redirect_stdout(plan):
         pairs.explain()
     assert "BroadcastExchange" not in plan.getvalue()
+
+
+def test_nearest_sets_count_pairs_where_they_are_formed(spark):
+    rows = [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 2), ("c", 3), ("d", 4)]
+    near = nearest_sets(spark.createDataFrame(rows, "k string, e int"), "k", "e", 1)
+    assert {(r.k, r.neighbour, round(r.jaccard, 3)) for r in near.collect()} == {("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 0.333)}
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline" in plan and "Exchange" not in plan.split("Generate inline")[0]
