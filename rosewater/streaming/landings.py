@@ -189,7 +189,8 @@ def start_review_dedup(
     last emission) for each batch, which carries forward only emissions recent enough
     to matter to later landings. Within a batch, each content digest's landing instants (at most one per
     landing the batch carries) are walked in order with ``aggregate``: an instant
-    emits when no earlier emission of that content is within ``memory_days``.
+    emits when no earlier emission of that content is within ``memory_days``. The joins are
+    merge joins, as a broadcast would send the digests of each batch through the driver.
     """
     spark = stream.sparkSession
     columns = [c for c in LANDED_REVIEW_SCHEMA.fieldNames() if c != "landed_at"]
@@ -218,10 +219,10 @@ def start_review_dedup(
             ).otherwise(acc)
 
         times = per_landing.groupBy("key").agg(F.sort_array(F.collect_list("landed_at")).alias("times"))
-        chosen = times.join(last, "key", "left").select(
+        chosen = times.join(last.hint("merge"), "key", "left").select(
             "key", F.explode(F.aggregate("times", initial, step)["emitted"]).alias("landed_at")
         )
-        emitted = per_landing.join(chosen, ["key", "landed_at"], "left_semi").checkpoint(eager=True)
+        emitted = per_landing.join(chosen.hint("merge"), ["key", "landed_at"], "left_semi").checkpoint(eager=True)
         _write_batch(emitted.drop("key"), out_dir, batch_id)
         known = emitted.select("key", F.col("landed_at").alias("emitted_at")).unionByName(remembered)
         known = known.groupBy("key").agg(F.max("emitted_at").alias("emitted_at"))
