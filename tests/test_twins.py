@@ -43,3 +43,16 @@ def test_products_with_water_are_not_all_compared(spark):
     assert keys.agg(F.max("count")).first()[0] <= 2
     found = {r.product_id: (r.twin_id, r.similarity) for r in twins.cheaper_twins(products).collect()}
     assert found == {"B": ("A", 1.0), **{f"P{i:04}": (f"P{i - 1:04}", 1.0) for i in range(1, 600, 2)}}
+
+
+def test_large_groups_are_compared_in_blocks_by_many_tasks(spark, sf001, tasks_of):
+    products = catalogue(spark, sf001)
+    rows = products.withColumn("found", ingredients_of()).collect()
+    sets, found = twins.ingredient_sets(products), []
+    tasks = tasks_of(lambda: found.extend(twins.near_twins(sets, 5, block=3).collect()))
+    assert max(tasks) >= 8
+    best = {}
+    for r in set(found):
+        best.setdefault(r.product_id, []).append((-r.similarity, r.twin_price, r.twin_id.encode()))
+    got = [(p, rank, t.decode(), -s) for p, near in best.items() for rank, (s, _, t) in enumerate(sorted(near)[:5], 1)]
+    assert sorted(got) == [r[:4] for r in _all_pairs(rows)]
