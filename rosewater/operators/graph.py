@@ -11,7 +11,7 @@ cuts the lineage and lets a lost executor recompute only the latest round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosewater.session import ensure_checkpoint_dir
@@ -77,7 +77,6 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 1000,
-    rounds_per_checkpoint: int = 2,
 ) -> tuple[DataFrame, DataFrame]:
     """PageRank of an undirected bipartite graph, to its fixed point.
 
@@ -85,57 +84,63 @@ def pagerank(
     edges spread theirs over all nodes; every node also receives
     ``(1 - damping) / N``. Only products can lack edges (an author exists through a
     review), and all of them share one rank, whose fixed-point value has a closed
-    form; their total is therefore a constant of the iteration, which then needs no
-    per-round action. Author ranks are a function of product ranks, so a round maps
-    product ranks to author ranks and back (the side-by-side update reaches the same
-    fixed point in fewer rounds). Rounds are chained ``rounds_per_checkpoint`` at a
-    time (each depends only on the previous one, so the plan grows linearly), then
-    checkpointed, and the L1 change over those rounds decides whether to stop.
-    Returns ``(author_ranks, product_ranks)`` with columns ``rank`` and ``degree``.
+    form; their total is therefore a constant of the iteration.
+
+    Author ranks are a function of product ranks, so a round maps product ranks to author
+    ranks and back. As edges go both ways, that map shrinks every error by a factor between
+    0 and ``damping ** 2``. Chebyshev's iteration uses this: it weighs each round's ranks
+    with the two before and needs about 20 rounds where plain repetition needs 70, and every
+    round shuffles the edges. Rounds end when ranks differ from what their neighbours pass
+    them by less than ``tol`` in all. Returns ``(author_ranks, product_ranks)`` with columns
+    ``rank`` and ``degree``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = _persist_round(edges)
-    a_deg = _persist_round(
-        authors.join(edges.groupBy("author_id").agg(F.count(F.lit(1)).alias("degree")), "author_id", "left")
-        .select("author_id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"))
-    )
     p_deg = _persist_round(
         products.join(edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("degree")), "product_id", "left")
         .select("product_id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"))
     )
-    n = a_deg.count() + p_deg.count()
+    n = authors.count() + p_deg.count()
     n_isolated = p_deg.where(F.col("degree") == 0).count()
     base = (1.0 - damping) / n
     isolated_rank = base / (1.0 - damping * n_isolated / n)
     spread = damping * n_isolated * isolated_rank / n
 
-    def step(src: DataFrame, src_key: str, dst_deg: DataFrame, dst_key: str) -> DataFrame:
-        share = src.where(F.col("degree") > 0).select(src_key, (F.col("rank") / F.col("degree")).alias("share"))
-        inflow = edges.join(share, src_key).groupBy(dst_key).agg(F.sum("share").alias("inflow"))
-        return dst_deg.join(inflow, dst_key, "left").select(
-            dst_key,
-            "degree",
-            (F.lit(base + spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-        )
+    def received(inflow: Column) -> Column:
+        return F.lit(base + spread) + F.lit(damping) * F.coalesce(inflow, F.lit(0.0))
+
+    def author_ranks(ranks: DataFrame) -> DataFrame:
+        share = ranks.where(F.col("degree") > 0).select("product_id", (F.col("rank") / F.col("degree")).alias("share"))
+        inflow = edges.join(share, "product_id").groupBy("author_id")
+        return inflow.agg(received(F.sum("share")).alias("rank"), F.count(F.lit(1)).alias("degree"))
 
-    p_rank = _persist_round(p_deg.withColumn("rank", F.lit(1.0 / n)))
-    done, change = 0, float("inf")
-    while change >= tol:
+    spread_of_errors = damping**2 / (2.0 - damping**2)
+    step = 2.0 / (2.0 - damping**2)
+    p_rank = _persist_round(p_deg.select("*", F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("before")))
+    done, weight, off = 0, 1.0, float("inf")
+    while off >= tol:
         if done >= max_rounds:
-            raise RuntimeError(f"ranks still moved by {change} after {done} rounds")
-        new_p = p_rank
-        for _ in range(rounds_per_checkpoint):
-            new_p = step(step(new_p, "product_id", a_deg, "author_id"), "author_id", p_deg, "product_id")
-        new_p = _persist_round(new_p)
-        done += rounds_per_checkpoint
-        change = (
-            new_p.alias("x").join(p_rank.alias("y"), "product_id")
-            .agg(F.sum(F.abs(F.col("x.rank") - F.col("y.rank"))))
-            .first()[0]
-        ) or 0.0
-        p_rank = new_p
-    a_rank = _persist_round(step(p_rank, "product_id", a_deg, "author_id"))
+            raise RuntimeError(f"ranks still off by {off} after {done} rounds")
+        share = author_ranks(p_rank).select("author_id", (F.col("rank") / F.col("degree")).alias("share"))
+        inflow = edges.join(share, "author_id").groupBy("product_id").agg(F.sum("share").alias("inflow"))
+        change, before = received(F.col("inflow")) - F.col("rank"), F.col("before")
+        p_rank = _persist_round(
+            p_rank.join(inflow, "product_id", "left").select(
+                "product_id",
+                "degree",
+                (before + F.lit(weight) * (F.col("rank") + F.lit(step) * change - before)).alias("rank"),
+                F.col("rank").alias("before"),
+                F.abs(change).alias("off"),
+            )
+        )
+        off = p_rank.agg(F.sum("off")).first()[0] or 0.0
+        done += 1
+        weight = 1.0 / (1.0 - spread_of_errors**2 * (weight if done > 1 else 2.0) / 4.0)
+    a_rank = authors.join(author_ranks(p_rank), "author_id", "left").select(
+        "author_id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"), F.coalesce("rank", received(F.lit(0.0))).alias("rank")
+    )
+    a_rank, p_rank = _persist_round(a_rank), p_rank.select("product_id", "degree", "rank")
     total = (a_rank.agg(F.sum("rank")).first()[0] or 0.0) + (p_rank.agg(F.sum("rank")).first()[0] or 0.0)
     scale = 1.0 / total if total else 1.0
     return (

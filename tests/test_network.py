@@ -10,7 +10,7 @@ from contextlib import redirect_stdout
 import numpy as np
 import pytest
 
-from rosewater.operators.graph import connected_components
+from rosewater.operators.graph import connected_components, pagerank
 from rosewater.operators.similarity import nearest_sets, pairs_sharing
 from rosewater.plans import network
 from rosewater.plans.tables import reviews_now
@@ -82,6 +82,21 @@ def test_pagerank_matches_power_iteration(spark, sf001, rows):
         assert got[p][1] == len(nbrs[index[("p", p)]])
 
 
+def test_pagerank_needs_few_rounds(spark):
+    # Two chains of reviewers and products, along which ranks spread slowly, and a lone product.
+    pairs = [(c * 100 + i, f"P{c}{i + k:02}") for c in (1, 2) for i in range(20) for k in (0, 1)]
+    edges = spark.createDataFrame(pairs + [(1, "Q")], "author_id long, product_id string")
+    products = edges.select("product_id").distinct().unionByName(spark.createDataFrame([("R",)], "product_id string"))
+    authors, ranks = pagerank(edges, edges.select("author_id").distinct(), products, max_rounds=25)
+    rank = {r[0]: (r["rank"], r["degree"]) for part in (authors, ranks) for r in part.collect()}
+    assert sum(r for r, _ in rank.values()) == pytest.approx(1)
+    flow = dict.fromkeys(rank, 0.15 / len(rank) + 0.85 * rank["R"][0] / len(rank))
+    for a, p in pairs + [(1, "Q")]:
+        flow[a] += 0.85 * rank[p][0] / rank[p][1]
+        flow[p] += 0.85 * rank[a][0] / rank[a][1]
+    assert {k: r for k, (r, _) in rank.items()} == pytest.approx(flow, abs=1e-9)
+
+
 def test_bias_scores_solve_the_normal_equations(spark, sf001, rows):
     rated = [r for r in rows if r.author_id is not None and r.product_id is not None and r.rating is not None]
     mu = sum(r.rating for r in rated) / len(rated)
