@@ -10,7 +10,7 @@ from rosewater.plans import landing_sql as q
 from rosewater.plans.tables import raw_reviews
 from rosewater.schemas import LANDED_REVIEW_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA, clean_review_schema
 from rosewater.session import fresh_dir
-from rosewater.sources.landing import applied_landings, land_download, land_downloads, land_raw, read_zone
+from rosewater.sources.landing import LISTING_TASKS, applied_landings, land_download, land_downloads, land_raw, read_zone
 from tests.oracle import assert_same
 
 CASES = [
@@ -123,3 +123,16 @@ def test_a_folder_costs_the_same_however_many_landed_before(spark, tmp_path, tas
     assert len(tasks_of(lambda: land_downloads(spark, folders, REVIEW_SCHEMA, zone))) <= 1 + 5 * len(folders)
     assert land_downloads(spark, folders, REVIEW_SCHEMA, zone) == 0
     assert sorted(r.review_id for r in read_zone(spark, zone, LANDED_REVIEW_SCHEMA).collect()) == list(range(1, 7))
+
+
+def test_few_tasks_list_the_folders_of_a_zone(spark, tmp_path, tasks_of):
+    # Made-up rows: one for each of 300 files.
+    instant = F.timestamp_seconds(F.lit(1_650_000_000)).alias("landed_at")
+    name = F.format_string("reviews_%03d.csv", F.col("id")).alias("source_file")
+    rows = spark.range(300).select(F.col("id").cast("int").alias("review_id"), name, instant)
+    zone = str(tmp_path / "zone")
+    land_raw(spark, rows, zone)
+    before, found = spark.conf.get(LISTING_TASKS), []
+    assert max(tasks_of(lambda: found.append(read_zone(spark, zone, rows.schema)))) < 300
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert _rows(found[0]) == _rows(rows)
